@@ -77,23 +77,21 @@ def _boundaries(keys: list[tuple], ranges: int) -> list[tuple]:
     return cuts
 
 
-def quantile_buckets(
+def exact_ranks(
     df: DataFrame,
     specs: Sequence[BucketSpec],
     key: str = "customer_id",
-    buckets: int = 4,
     group_by: Sequence[str] = (),
     rows_per_range: int = 2_000_000,
     seed: int = 17,
 ) -> DataFrame:
-    """Add one bucket column per spec: ``ntile(buckets)`` over
-    ``(metric [desc], key asc nulls last)`` among the rows of each group
-    whose metric is not null.
+    """Add ``{out}_rank`` (1-based) and ``{out}_n`` for every spec: the row's
+    position in ``(metric [desc], key asc nulls last)`` order among the rows
+    of its group with a non-null metric, and the number of those rows.
 
-    A null metric gets a null bucket and is left out of the count. ``key``
-    must be a unique integer column within a group (null allowed once).
-    Group columns must not be null. ``df`` is scanned several times; pass a
-    materialised table.
+    A null metric gets a null rank. ``key`` must be a unique integer column
+    within a group (null allowed once); group columns must not be null.
+    ``df`` is scanned several times; pass a materialised table.
     """
     spark = df.sparkSession
     group = list(group_by)
@@ -190,13 +188,30 @@ def quantile_buckets(
         out = (
             out.withColumn("__local", F.row_number().over(w))
             .join(offs, [*group, rc], "left")
-            .withColumn(
-                s.out,
-                F.when(
-                    F.col(s.metric).isNotNull(),
-                    ntile_of_rank(F.col("__offset") + F.col("__local"), F.col("__n"), buckets),
-                ),
-            )
+            .withColumn(f"{s.out}_rank", F.when(F.col(s.metric).isNotNull(), F.col("__offset") + F.col("__local")))
+            .withColumn(f"{s.out}_n", F.col("__n"))
             .drop("__local", "__offset", "__n", rc)
         )
     return out
+
+
+def quantile_buckets(
+    df: DataFrame,
+    specs: Sequence[BucketSpec],
+    key: str = "customer_id",
+    buckets: int = 4,
+    group_by: Sequence[str] = (),
+    rows_per_range: int = 2_000_000,
+    seed: int = 17,
+) -> DataFrame:
+    """Add one bucket column per spec: ``ntile(buckets)`` over
+    ``(metric [desc], key asc nulls last)`` among the rows of each group
+    whose metric is not null; a null metric gets a null bucket.
+    """
+    ranked = exact_ranks(df, specs, key=key, group_by=group_by, rows_per_range=rows_per_range, seed=seed)
+    for s in specs:
+        rank, n = F.col(f"{s.out}_rank"), F.col(f"{s.out}_n")
+        ranked = ranked.withColumn(s.out, F.when(rank.isNotNull(), ntile_of_rank(rank, n, buckets))).drop(
+            f"{s.out}_rank", f"{s.out}_n"
+        )
+    return ranked

@@ -16,7 +16,11 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
+        # Cache first so the checkpoint write does not recompute the plan.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out

@@ -141,6 +141,18 @@ def exact_ranks(
             rcols[s.out], F.when(F.col(s.metric).isNotNull(), rng).otherwise(spread).cast("bigint")
         )
 
+    if not big and not group:
+        # One range per metric: offsets are 0 and the counts are known.
+        for s in specs:
+            rc = rcols[s.out]
+            w = Window.partitionBy(rc).orderBy(_sort_value(s).asc(), keycol.asc_nulls_last())
+            out = (
+                out.withColumn(f"{s.out}_rank", F.when(F.col(s.metric).isNotNull(), F.row_number().over(w)).cast("bigint"))
+                .withColumn(f"{s.out}_n", F.lit(int(totals[s.out])).cast("bigint"))
+                .drop(rc)
+            )
+        return out
+
     # Rows per (metric, group, range): groups x ranges rows at most.
     cells = F.explode(
         F.array(

@@ -69,24 +69,33 @@ def snapshot_date(tx: DataFrame) -> DataFrame:
     return tx.agg(F.max(F.to_date("invoice_ts")).alias("snapshot_date"))
 
 
-def customer_metrics(activity: DataFrame, as_of: datetime.date | None) -> DataFrame:
-    """The four raw metrics measured from ``as_of``."""
+def customer_metrics(activity: DataFrame, as_of: datetime.date | None, keep_dates: bool = False) -> DataFrame:
+    """The four raw metrics measured from ``as_of``.
+
+    With ``keep_dates`` the first and last purchase dates and the snapshot
+    date are kept as well.
+    """
     snap = F.lit(as_of).cast("date")
+    extra = [F.col("first_date"), F.col("last_date"), snap.alias("snapshot_date")] if keep_dates else []
     return activity.select(
         "customer_id",
         F.datediff(snap, "last_date").cast("bigint").alias("recency_days"),
         F.col("frequency").cast("bigint").alias("frequency"),
         F.col("spend_exact").cast("double").alias("spend"),
         F.datediff(snap, "first_date").cast("bigint").alias("tenure_days"),
+        *extra,
     )
 
 
-def metrics_table(tx: DataFrame, as_of: datetime.date | None = None) -> DataFrame:
+def metrics_table(tx: DataFrame, as_of: datetime.date | None = None, keep_dates: bool = False) -> DataFrame:
     """The materialised raw metrics of every customer, before ranking."""
     activity = materialize(customer_activity(tx))
     if as_of is None:
         as_of = activity.agg(F.max("last_date")).first()[0]
-    return customer_metrics(activity, as_of)
+    return customer_metrics(activity, as_of, keep_dates)
+
+
+DATE_COLUMNS = ("first_date", "last_date", "snapshot_date")
 
 
 def rfm_metrics(
@@ -94,11 +103,13 @@ def rfm_metrics(
     as_of: datetime.date | None = None,
     rows_per_range: int = 2_000_000,
     specs=RFM_SPECS,
+    keep_dates: bool = False,
 ) -> DataFrame:
     """Customer metrics with their quartiles, ranked over all customers."""
-    metrics = metrics_table(tx, as_of)
+    metrics = metrics_table(tx, as_of, keep_dates)
     ranked = quantile_buckets(metrics, specs, key="customer_id", rows_per_range=rows_per_range)
-    return ranked.select("customer_id", *METRICS, *[s.out for s in specs])
+    dates = DATE_COLUMNS if keep_dates else ()
+    return ranked.select("customer_id", *METRICS, *[s.out for s in specs], *dates)
 
 
 def with_scores(metrics: DataFrame) -> DataFrame:
@@ -114,11 +125,16 @@ def rfm_table(
     as_of: datetime.date | None = None,
     drop_anonymous: bool = False,
     rows_per_range: int = 2_000_000,
+    keep_dates: bool = False,
 ) -> DataFrame:
-    """The scored customer table: metrics, quartiles, code, score and tier."""
+    """The scored customer table: metrics, quartiles, code, score and tier.
+
+    ``keep_dates`` also keeps first and last purchase and snapshot dates.
+    """
     if drop_anonymous:
         tx = tx.where(F.col("customer_id").isNotNull())
-    return with_scores(rfm_metrics(tx, as_of, rows_per_range)).select(*SCORE_COLUMNS)
+    scored = with_scores(rfm_metrics(tx, as_of, rows_per_range, keep_dates=keep_dates))
+    return scored.select(*SCORE_COLUMNS, *(DATE_COLUMNS if keep_dates else ()))
 
 
 def eligible_customers(rfm: DataFrame) -> DataFrame:

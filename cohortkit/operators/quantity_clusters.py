@@ -6,9 +6,11 @@ are first collapsed into weights, each iteration joins those weighted
 values to the customers' current centres and re-averages them per
 (customer, k, cluster). A customer that holds a third of all invoices is
 just more rows of a join that adaptive execution splits, never one group
-gathered in one task. Centres start at each customer's quantiles.
+gathered in one task. Centres start at quantiles of each customer's
+distinct quantities.
 
-The number of groups is the smallest k whose next split does not cut the
+Like any k-means, each fit is a local optimum of the WSS. The number of
+groups is the smallest k whose next split does not cut the
 within-cluster sum of squares (WSS) by at least ``min_gain`` of itself.
 """
 
@@ -52,16 +54,25 @@ def customer_quantity_clusters(
     )
     distinct = values.groupBy("customer_id").agg(F.count(F.lit(1)).alias("distinct_values"))
     fracs = {k: [(i + 0.5) / k for i in range(k)] for k in range(1, max_k + 1)}
-    quant = rows.groupBy("customer_id").agg(
-        *[F.percentile_approx(F.col("quantity").cast("double"), fracs[k], 10000).alias(f"q{k}") for k in fracs]
+    # Quantiles of the distinct values, so that heavy ties cannot merge two
+    # starting centres: k <= distinct values gives k distinct starts.
+    quant = values.groupBy("customer_id").agg(
+        *[F.percentile_approx("quantity", fracs[k], 10000).alias(f"q{k}") for k in fracs]
+    )
+    centres = (
+        quant.join(distinct, "customer_id")
+        .select(
+            "customer_id",
+            F.explode(
+                F.array(
+                    *[F.struct(F.lit(k).alias("k"), F.array_distinct(F.col(f"q{k}")).alias("centres")) for k in fracs]
+                )
+            ).alias("c"),
+            "distinct_values",
+        )
+        .where((F.col("c.k") <= F.col("distinct_values")) & (F.size("c.centres") == F.col("c.k")))
+        .select("customer_id", "c.k", "c.centres")
     )
-    centres = quant.join(distinct, "customer_id").select(
-        "customer_id",
-        F.explode(
-            F.array(*[F.struct(F.lit(k).alias("k"), F.array_distinct(F.col(f"q{k}")).alias("centres")) for k in fracs])
-        ).alias("c"),
-        "distinct_values",
-    ).where(F.col("c.k") <= F.col("distinct_values")).select("customer_id", "c.k", "c.centres")
     centres = materialize(centres)
     for _ in range(iterations):
         centres = materialize(_recentre(_assign(values, centres)))
@@ -72,7 +83,12 @@ def customer_quantity_clusters(
         F.sum(F.col("w") * (F.col("quantity") - F.col("centre")) * (F.col("quantity") - F.col("centre"))).alias("wss_c"),
     )
     clusters = materialize(clusters)
-    totals = clusters.groupBy("customer_id", "k").agg(F.sum("wss_c").alias("wss_k"))
+    # A k whose Lloyd run emptied a group is not a k-group fit; it is left out.
+    totals = (
+        clusters.groupBy("customer_id", "k")
+        .agg(F.sum("wss_c").alias("wss_k"), F.count(F.lit(1)).alias("groups"))
+        .where(F.col("groups") == F.col("k"))
+    )
     w = Window.partitionBy("customer_id").orderBy("k")
     nxt = F.lead("wss_k").over(w)
     stops = totals.withColumn("stop", nxt.isNull() | (nxt > (1 - min_gain) * F.col("wss_k")))

@@ -37,7 +37,11 @@ class Load:
 
 
 def load_order(lines: DataFrame) -> list[Load]:
-    """Loads in order of earliest ``loaded_at`` (one entry per export file)."""
+    """Loads in order of earliest ``loaded_at`` (one entry per export file).
+
+    Only this per-file listing reaches the driver: one small row per export
+    file, however many lines the files hold.
+    """
     firsts = lines.groupBy("export_file").agg(F.min("loaded_at").alias("first"))
     rows = firsts.orderBy("first", "export_file").collect()
     return [Load(i + 1, r["export_file"]) for i, r in enumerate(rows)]
@@ -66,10 +70,16 @@ def _pending(spark: SparkSession, lines: DataFrame, state: str, max_loads: int |
     return pending, upto
 
 
+# Pending-load tables up to this many files are broadcast to the line scan;
+# longer ones are joined normally and adaptive execution picks the strategy.
+BROADCAST_LOADS = 100_000
+
+
 def _pending_lines(spark: SparkSession, lines: DataFrame, pending: list[Load]) -> DataFrame:
-    # One row per export file: bounded by the number of loads, so broadcast.
     table = spark.createDataFrame([(ld.export_file, ld.seq) for ld in pending], "export_file string, load_seq bigint")
-    return lines.join(F.broadcast(table), "export_file")
+    if len(pending) <= BROADCAST_LOADS:
+        table = F.broadcast(table)
+    return lines.join(table, "export_file")
 
 
 def _record(spark: SparkSession, state: str, pending: list[Load], upto: int) -> None:

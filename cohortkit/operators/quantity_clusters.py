@@ -42,10 +42,35 @@ def _recentre(assigned: DataFrame) -> DataFrame:
     )
 
 
+def _step(values: DataFrame, active: DataFrame, tol: float) -> DataFrame:
+    """One Lloyd pass for every (customer, k) fit, with a ``moved`` flag:
+    whether the number of centres changed or one moved by more than ``tol``
+    (relative). A pass keeps every (customer, k) key, since at least one
+    cluster stays non-empty."""
+    new = _recentre(_assign(values, active))
+    old = active.select("customer_id", "k", F.col("centres").alias("old"))
+    shift = F.exists(
+        F.zip_with("centres", "old", lambda x, y: F.abs(x - y) > F.lit(tol) * (F.lit(1.0) + F.abs(y))),
+        lambda t: t,
+    )
+    return new.join(old, ["customer_id", "k"]).select(
+        "customer_id", "k", "centres", ((F.size("centres") != F.size("old")) | shift).alias("moved")
+    )
+
+
 def customer_quantity_clusters(
-    invoices: DataFrame, max_k: int = 3, iterations: int = 10, min_gain: float = 0.5, more_than: int = 5
+    invoices: DataFrame,
+    max_k: int = 3,
+    max_iter: int = 50,
+    min_gain: float = 0.5,
+    more_than: int = 5,
+    tol: float = 1e-9,
 ) -> DataFrame:
-    """One row per repeat customer and chosen cluster: k, cluster, size, centre, WSS."""
+    """One row per repeat customer and chosen cluster: k, cluster, size, centre, WSS.
+
+    Lloyd passes repeat until no customer's centres move (or ``max_iter``
+    passes); each pass is one join and two aggregations over all fits.
+    """
     rows = repeat_customers(invoices.where(F.col("customer_id").isNotNull()), more_than)
     values = materialize(
         rows.groupBy("customer_id", F.col("quantity").cast("double").alias("quantity")).agg(
@@ -74,8 +99,11 @@ def customer_quantity_clusters(
         .select("customer_id", "c.k", "c.centres")
     )
     centres = materialize(centres)
-    for _ in range(iterations):
-        centres = materialize(_recentre(_assign(values, centres)))
+    for _ in range(max_iter):
+        stepped = materialize(_step(values, centres, tol))
+        centres = stepped.drop("moved")
+        if stepped.where(F.col("moved")).isEmpty():
+            break
     final = _assign(values, centres)
     clusters = final.groupBy("customer_id", "k", "cluster").agg(
         F.sum("w").cast("bigint").alias("size"),

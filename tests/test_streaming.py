@@ -85,3 +85,13 @@ def test_registered_incremental_jobs(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     _same(LP.cohort_incremental_update(spark, tables), C.cohort_retention(spark, tables))
     assert_same(LP.rfm_incremental_upsert(spark, tables), tables, SP.STREAM_CUSTOMER_METRICS_SQL)
+
+
+def test_loads_without_broadcast_match(spark, data_dir, monkeypatch):
+    # More pending files than the broadcast limit: the plain join gives the same summary.
+    tables = os.path.join(data_dir, "odd")
+    lines = lines_of(spark, tables)
+    monkeypatch.setattr(L, "BROADCAST_LOADS", 0)
+    state = tempfile.mkdtemp(prefix="loads-")
+    assert L.apply_customer_loads(lines, state) > 0
+    assert_same(L.customer_table(spark, state), tables, SP.STREAM_CUSTOMER_METRICS_SQL)

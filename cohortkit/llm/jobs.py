@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import exact_dedup, line_dedup
+from cohortkit.llm import exact_dedup, line_dedup, packing, quality
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,3 +25,27 @@ def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     return line_dedup.drop_shared_lines(table(spark, folder, "documents")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def training_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """The place of every piece of every document in sequences of 1024 tokens.
+
+    ``tokenizer`` is the path of a tokenizer file whose id 2 ends a document;
+    by default ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.packed_documents(table(spark, folder, "documents"), tokenizer, end_id=2, capacity=1024)
+
+
+def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """Every document's quality score and class, from a model of the labelled documents.
+
+    A fifth of the documents, by a checksum of their id, is held out: their
+    labels are never learnt, so they can measure the model.
+    """
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    return quality.score(docs.select("doc_id", "text"), quality.fit(docs, labels)).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+    )

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import exact_dedup, line_dedup, packing, quality, url_filter
+from cohortkit.llm import decontaminate, exact_dedup, licenses, line_dedup, packing, quality, url_filter
 
 #: Hosts and paths to take or to leave out.
 URL_RULES = (
@@ -18,6 +18,9 @@ URL_RULES = (
     url_filter.Rule("block", "net", "/fr/"),
 )
 
+#: Phrases that state a licence, and their labels.
+LICENCE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the folder."""
@@ -64,3 +67,33 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, rule and verdict of every page's URL."""
     pages = table(spark, folder, "pages").select("page_id", "url")
     return url_filter.filter_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the number of its words that repeat test items, and a digest of these items' ids."""
+    found = decontaminate.contaminated_spans(
+        table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark")
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its licence phrases and the licences that its notices name."""
+    found = licenses.scan_licenses(table(spark, folder, "documents"), LICENCE_PHRASES)
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.col("n_phrases").alias("n_base"),
+        "first_word",
+        "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )

@@ -71,11 +71,12 @@ def identified(recipes: DataFrame, clashes: DataFrame) -> DataFrame:
         .groupBy("row")
         .agg(F.map_from_entries(F.collect_list(F.struct("place", "variant"))).alias("variants"))
     )
-    number = lambda chunk, place: F.struct(
-        chunk["hash"].alias("hash"), F.coalesce(F.col("variants")[place], F.lit(0)).alias("variant")
-    )
+
+    def identifier(chunk: Column, place: Column) -> Column:
+        return F.struct(chunk["hash"].alias("hash"), F.coalesce(F.col("variants")[place], F.lit(0)).alias("variant"))
+
     return recipes.join(told_apart, "row", "left").select(
-        "row", "doc_id", "text_sha256", F.transform("recipe", number).alias("chunks")
+        "row", "doc_id", "text_sha256", F.transform("recipe", identifier).alias("chunks")
     )
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import decontaminate, exact_dedup, licenses, line_dedup, packing, quality, url_filter
+from cohortkit.llm import decontaminate, exact_dedup, licenses, line_dedup, packing, quality, substrings, url_filter
 
 #: Hosts and paths to take or to leave out.
 URL_RULES = (
@@ -97,3 +97,9 @@ def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the digest of its words once passages of 20 words that occur earlier are gone."""
+    kept = substrings.drop_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"), size=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

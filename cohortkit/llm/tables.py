@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -47,6 +48,16 @@ def discard(table: DataFrame) -> None:
             path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished jobs now.
+
+    It does so once the driver's memory is cleaned up, which can take longer
+    than a job of several large shuffles.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def other_columns(df: DataFrame, taken: set[str]) -> list[str]:
     """Names of the columns of ``df`` that no name in ``taken`` equals, whatever the case."""
     taken = {name.lower() for name in taken}

@@ -106,8 +106,11 @@ def repeated_places(docs: DataFrame, size: int) -> DataFrame:
     again = saved(single.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
     release_shuffles(spark)
     by_document = single.join(again, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    found = saved(repeated_paths(docs, saved(by_document, "anchors-by-document"), size), "paths")
+    by_document = saved(by_document, "anchors-by-document")
     discard(anchors)
+    found = saved(repeated_paths(docs, by_document, size), "paths")
+    for table in (again, by_document):
+        discard(table)
     release_shuffles(spark)
     # Equal paths have equal edges, so any of their edge lists will do.
     sources = saved(
@@ -116,15 +119,22 @@ def repeated_places(docs: DataFrame, size: int) -> DataFrame:
         ),
         "path-sources",
     )
-    copies = (
+    copies = saved(
         found.select("anchor", "path", "doc_id", "start", "count")
         .join(sources.where("seen > 1").select("anchor", "path", "source"), ["anchor", "path"])
         .where("doc_id <> source.doc_id or start <> source.start")
-        .select("doc_id", "start", "count")
+        .select("doc_id", "start", "count"),
+        "path-copies",
     )
-    edges = sources.select("anchor", "source", F.posexplode("edges").alias("step", "edge")).select(
+    discard(found)
+    release_shuffles(spark)
+    # An anchor with one path has no branch: its edges occur nowhere else. Only the others are taken apart.
+    branching = saved(sources.groupBy("anchor").count().where("count > 1").select("anchor"), "branching-anchors")
+    edges = sources.join(branching, "anchor").select("anchor", "source", F.posexplode("edges").alias("step", "edge"))
+    edges = edges.select(
         "anchor", "edge", F.struct("source.doc_id", (F.col("source.start") + F.col("step")).alias("start")).alias("place")
     )
+    edges = saved(edges, "edges")
     shared = saved(
         edges.groupBy("anchor", "edge").agg(F.min("place").alias("source"), F.count("*").alias("seen")).where("seen > 1"),
         "edge-sources",
@@ -134,7 +144,7 @@ def repeated_places(docs: DataFrame, size: int) -> DataFrame:
     )
     places = copies.unionByName(single_copies).groupBy("doc_id")
     places = saved(places.agg(F.collect_list(F.struct("start", "count")).alias("places")), "repeated-places")
-    for table in (again, found, sources, shared):
+    for table in (sources, copies, branching, edges, shared):
         discard(table)
     release_shuffles(spark)
     return places

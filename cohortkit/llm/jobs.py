@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import decontaminate, exact_dedup, licenses, line_dedup, packing, quality, substrings, url_filter
+from cohortkit.llm import decontaminate, exact_dedup, licenses, line_dedup, ngram_join, packing, quality, substrings, url_filter
 
 #: Hosts and paths to take or to leave out.
 URL_RULES = (
@@ -103,3 +103,9 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the digest of its words once passages of 20 words that occur earlier are gone."""
     kept = substrings.drop_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"), size=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies: nine tenths of all 3-word shingles in common, or a chain of such."""
+    found = ngram_join.near_duplicates(table(spark, folder, "documents"), size=3, percent=90)
+    return found.select("doc_id", F.col("n_ngrams").alias("n_shingles"), "component_id")

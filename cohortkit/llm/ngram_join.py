@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cohortkit.llm.components import components
 from cohortkit.llm.tables import release_shuffles, saved
@@ -31,6 +32,8 @@ from cohortkit.llm.words import SPACE_BYTES, Words, mixed, ngrams, slices, words
 CLASSES = 1 << 16
 #: Documents of one pivot that a task compares with each other, or with as many others.
 CLUSTER = 1024
+#: Documents that share an n-gram; so many are all compared with its pivot, however little else they share.
+CROWD = 64
 
 
 def word_classes(hashes: np.ndarray) -> np.ndarray:
@@ -125,12 +128,13 @@ def possible_pairs(joined: DataFrame, percent: int, near: bool) -> DataFrame:
     The overlap is at most what the prefixes share up to the last shared
     n-gram, and then the rest of either set; behind the end of the prefix that
     ends first nothing was missed. With ``near``, pairs stay too whose prefixes
-    have a quarter in common.
+    have an eighth in common, or an n-gram that a crowd shares.
     """
     pairs = joined.groupBy("a", "b").agg(
         F.count("*").alias("common"),
         F.max("pos_a").alias("pos_a"),
         F.max("pos_b").alias("pos_b"),
+        *([F.max("holders").alias("holders")] if near else []),
         *(F.first(f"{name}_{side}").alias(f"{name}_{side}") for name in ("n", "last", "short") for side in "ab"),
     )
     rest_a = F.col("n_a") - F.when(F.col("last_a") <= F.col("last_b"), F.col("short_a")).otherwise(F.col("pos_a") + 1)
@@ -138,14 +142,14 @@ def possible_pairs(joined: DataFrame, percent: int, near: bool) -> DataFrame:
     most = F.col("common") + F.least(rest_a, rest_b)
     fits = most * (100 + percent) >= needed(F.col("n_a"), F.col("n_b"), percent)
     if near:
-        fits |= F.col("common") * 4 >= F.least("short_a", "short_b")
+        fits |= (F.col("common") * 8 >= F.least("short_a", "short_b")) | (F.col("holders") >= CROWD)
     return pairs.where(fits).select("a", "b")
 
 
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """For each pair (a, b): both sizes, the overlap and ``differs``, the n-grams that only one of them has.
 
-    Pairs that surely have a similarity below one half are left out.
+    Pairs that surely have a similarity below one third are left out.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,11 +161,11 @@ def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 cut = len(left) // 2
                 other = np.searchsorted(right, left[cut])
                 most = min(cut, other) + min(len(left) - cut, len(right) - other)
-                if 2 * most < len(left) + len(right) - most:
+                if 3 * most < len(left) + len(right) - most:
                     continue
                 common = len(np.intersect1d(left, right, assume_unique=True))
                 # Far from its pivot, a document is better off on its own.
-                close = 2 * common >= len(left) + len(right) - common
+                close = 3 * common >= len(left) + len(right) - common
                 differs = np.setxor1d(left, right, assume_unique=True) if close else None
                 out.append((a.as_py(), b.as_py(), len(left), len(right), common, differs))
             if not out:
@@ -253,12 +257,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
     heads = saved(heads.withColumn("last", F.element_at("prefix", -1)).withColumn("short", F.size("prefix")), "distinct-sets")
     grams = heads.select("doc", F.posexplode("prefix").alias("pos", "gram"))
-    frequent = saved(grams.groupBy("gram").count().where("count > 1").select("gram"), "shared-ngrams")
+    frequent = saved(grams.groupBy("gram").agg(F.count("*").alias("holders")).where("holders > 1"), "shared-ngrams")
     held = saved(grams.join(frequent, "gram"), "shared-ngram-places")
-    typical = held.groupBy("doc").agg(F.count("*").alias("shared"))
+    # The document that its neighbours were varied from holds what most of them kept, and nothing of its own.
+    typical = held.groupBy("doc").agg(F.sum("holders").alias("holders"), F.count("*").alias("shared"))
     facts = heads.select("doc", "n", "last", "short").join(typical, "doc")
-    facts = facts.withColumn("typical", F.col("shared") / F.col("short"))
-    held = saved(held.join(facts.drop("shared"), "doc"), "shared-ngram-rows")
+    facts = facts.withColumn("typical", F.col("holders") / F.col("short")).withColumn("alone", F.col("short") - F.col("shared"))
+    facts = facts.drop("holders", "shared")
+    before = F.row_number().over(Window.partitionBy("doc").orderBy("pos")) - 1
+    held = saved(held.join(facts, "doc").withColumn("before", before), "shared-ngram-rows")
     release_shuffles(spark)
 
     columns = ("pos", "n", "last", "short")
@@ -268,20 +275,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         F.col("pivot.doc").alias("b"),
         *(F.col(name).alias(f"{name}_a") for name in columns),
         *(F.col(f"pivot.{name}").alias(f"{name}_b") for name in columns),
+        "holders",
     )
-    lengths_fit = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (F.col("a") != F.col("b"))
-    pairs = saved(possible_pairs(star.where(lengths_fit), percent, near=True), "pivot-pairs")
+    pairs = saved(possible_pairs(star.where(F.col("a") != F.col("b")), percent, near=True), "pivot-pairs")
     found = saved(compared(pairs, sets_of(docs, pairs, size, counts)), "pivot-comparisons")
     links = found.where(similar(percent)).select("a", "b")
     labels = saved(components(links), "pivot-components")
     release_shuffles(spark)
 
-    # Each document belongs to the pivot it is most similar to; pivots, and documents far from all, to themselves.
-    centres = pairs.select(F.col("b").alias("doc")).distinct()
-    nearest = found.where("differs is not null").join(centres, F.col("a") == F.col("doc"), "left_anti").groupBy("a").agg(
-        F.max(F.struct(F.col("overlap") / (F.col("n_a") + F.col("n_b") - F.col("overlap")), F.col("b"), F.col("differs"))).alias("best")
-    )
+    # Each document joins the pivot with most documents of those it is close to; one far from all stays alone.
     nothing = F.array().cast("array<long>")
+    close = found.where("differs is not null").select("a", "b", "differs")
+    crowds = close.groupBy("b").agg(F.count("*").alias("members"))
+    close = close.union(crowds.select("b", "b", nothing)).join(crowds, "b")
+    nearest = close.groupBy("a").agg(F.max(F.struct("members", "b", "differs")).alias("best"))
     members = (
         facts.select("doc", "n")
         .join(nearest.select(F.col("a").alias("doc"), "best"), "doc", "left")
@@ -299,7 +306,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     labels = saved(components(links), "components-around-pivots").withColumnRenamed("node", "doc")
 
     # What is left are pairs of different pivots and components that share a rare n-gram.
-    placed = held.drop("typical").join(
+    placed = held.drop("typical", "holders").join(
         members.select("doc", "pivot").join(labels, "doc", "left").withColumn("component", F.coalesce("component", "doc")), "doc"
     )
     placed = saved(placed, "placed-ngrams")
@@ -308,8 +315,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
     mixed_grams = saved(mixed_grams.where("min_pivot < max_pivot and min_component < max_component").select("gram"), "mixed-ngrams")
     placed = placed.join(mixed_grams, "gram")
-    sides = [placed.select("gram", *(F.col(x).alias(f"{x}_{s}") for x in ("doc", "pivot", "component", *columns))) for s in "ab"]
-    room = F.least("pos_a", "pos_b") + F.least(F.col("n_a") - F.col("pos_a"), F.col("n_b") - F.col("pos_b"))
+    names = ("doc", "pivot", "component", "alone", "before", *columns)
+    sides = [placed.select("gram", *(F.col(x).alias(f"{x}_{s}") for x in names)) for s in "ab"]
+
+    def rest(side: str, other: str) -> Column:
+        """What follows in a set, without those n-grams of a prefix that no other prefix holds and that the other set would show."""
+        pos, before, alone = (F.col(f"{x}_{side}") for x in ("pos", "before", "alone"))
+        return F.col(f"n_{side}") - pos - F.when(F.col(f"last_{side}") <= F.col(f"last_{other}"), alone - pos + before).otherwise(0)
+
+    room = F.least("before_a", "before_b") + F.least(rest("a", "b"), rest("b", "a"))
     crossing = sides[0].join(sides[1], "gram").where(
         (F.col("doc_a") < F.col("doc_b"))
         & (F.col("pivot_a") != F.col("pivot_b"))

@@ -17,7 +17,9 @@ import numpy as np
 from cohortkit.llm.words import SPACE_BYTES, Texts, span_hashes
 
 #: Distinct stretches that a Python worker remembers, over all its tasks, before it starts anew.
-REMEMBERED = 1 << 21
+REMEMBERED = 1 << 20
+#: Stretches encoded at once; the tokenizer's own results take some hundred bytes each.
+CHUNK = 1 << 13
 
 
 def stretches(found: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,9 +64,13 @@ class Encoder:
 
     def learn(self, hashes: np.ndarray, stretch: list[str]) -> None:
         """Encode stretches that are not known yet; their hashes are sorted."""
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(stretch, add_special_tokens=False)]
-        count = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        ids = np.fromiter(chain.from_iterable(encoded), np.uint32, int(count.sum()))
+        counts, ids = [], []
+        for start in range(0, len(stretch), CHUNK):
+            encoded = self.tokenizer.encode_batch_fast(stretch[start : start + CHUNK], add_special_tokens=False)
+            lists = [e.ids for e in encoded]
+            counts.append(np.fromiter(map(len, lists), np.int64, len(lists)))
+            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32, int(counts[-1].sum())))
+        count, ids = np.concatenate(counts), np.concatenate(ids)
         at = np.searchsorted(self.known, hashes)
         self.known = np.insert(self.known, at, hashes)
         self.place = np.insert(self.place, at, len(self.ids) + np.cumsum(count) - count)

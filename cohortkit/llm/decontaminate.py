@@ -198,11 +198,22 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def without(text: str | None, spans: list[dict[str, int]]) -> str | None:
+    """The text freed of spans; one without spans stays as it is."""
+    if not spans:
+        return text
+    data, kept = text.encode(), [0, *(s["end"] for s in spans)]
+    return b"".join(data[a:b] for a, b in zip(kept, [*(s["start"] for s in spans), len(data)], strict=True)).decode()
+
+
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
-def search(rows: DataFrame, phrases: Phrases, last: bool) -> DataFrame:
-    """Add a block's spans (in bytes of the text) and items to those that ``rows`` has; in the last pass, count words."""
+def search(rows: DataFrame, phrases: Phrases, last: bool, cut: bool = False) -> DataFrame:
+    """Add a block's spans (in bytes of the text) and items to those that ``rows`` has.
+
+    The last pass counts words and, with ``cut``, frees the texts of their spans.
+    """
     shared = rows.sparkSession.sparkContext.broadcast(phrases)
     extra = "n_words long, n_hit long" if last else ""
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema) + (", " + extra if extra else "")
@@ -231,12 +242,15 @@ def search(rows: DataFrame, phrases: Phrases, last: bool) -> DataFrame:
                     at = found.starts[found.first[d] : found.first[d + 1]] - data.offsets[d] if own else None
                     hits.append(sum(int(np.diff(np.searchsorted(at, (s["start"], s["end"])))[0]) for s in own))
                 columns |= {"n_words": pa.array(np.diff(found.first)), "n_hit": pa.array(hits, pa.int64())}
+            if cut:
+                pairs = zip(part.column("text").to_pylist(), spans, strict=True)
+                columns["text"] = pa.array([without(text, own) for text, own in pairs], pa.string())
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     return rows.mapInArrow(scan, schema)
 
 
-def contaminated_spans(docs: DataFrame, benchmark: DataFrame, size: int = PHRASE) -> DataFrame:
+def contaminated_spans(docs: DataFrame, benchmark: DataFrame, size: int = PHRASE, cut: bool = False) -> DataFrame:
     """Where documents repeat ``size`` consecutive words of a test item, or a shorter item as a whole.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z
@@ -246,6 +260,7 @@ def contaminated_spans(docs: DataFrame, benchmark: DataFrame, size: int = PHRASE
     and ``n_hit`` (words within the spans); input columns with these names are
     replaced. A null text has no words. Test items without id or text are
     ignored, and repeated ones count once. Without test items nothing is found.
+    With ``cut``, ``text`` comes back without its spans.
     """
     names = other_columns(docs, {"spans", "items", "n_words", "n_hit"})
     rows = docs.select(
@@ -258,22 +273,4 @@ def contaminated_spans(docs: DataFrame, benchmark: DataFrame, size: int = PHRASE
     for following in blocks:
         rows = search(rows, block, last=False)
         block = following
-    return search(rows, block, last=True)
-
-
-def without_spans(found: DataFrame) -> DataFrame:
-    """The table from ``contaminated_spans`` with ``text`` freed of its spans; a text without spans stays as it is."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
-                spans, text = spans.as_py(), text.as_py()
-                if spans:
-                    data, ends = text.encode(), [0, *(s["end"] for s in spans)]
-                    text = b"".join(data[a:b] for a, b in zip(ends, [*(s["start"] for s in spans), len(data)], strict=True)).decode()
-                kept.append(text)
-            columns = dict(zip(batch.schema.names, batch.columns, strict=True)) | {"text": pa.array(kept, pa.string())}
-            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
-
-    return found.mapInArrow(cut, found.schema)
+    return search(rows, block, last=True, cut=cut)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cohortkit.llm.tables import saved
-from cohortkit.llm.tokens import encoder
+from cohortkit.llm.tokens import Encoder
 from cohortkit.llm.words import slices
 
 #: Sizes that large pieces are rounded up to.
@@ -60,10 +60,10 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
+        encoder, task = Encoder(tokenizer), TaskContext.get().partitionId()
         turns = np.zeros(capacity + 1, np.int64)
         for rows, found in slices(batches):
-            ids, first = encoder(tokenizer).encode(found)
+            ids, first = encoder.encode(found)
             out: list[tuple] = []
             for doc_id, a, b in zip(rows.column("doc_id").to_pylist(), first[:-1].tolist(), first[1:].tolist(), strict=True):
                 own = np.append(ids[a:b], np.uint32(end_id)).astype("<u4")

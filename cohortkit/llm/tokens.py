@@ -9,15 +9,14 @@ every text.
 from __future__ import annotations
 
 import os
-from functools import cache
 from itertools import chain
 
 import numpy as np
 
 from cohortkit.llm.words import SPACE_BYTES, Texts, span_hashes
 
-#: Distinct stretches that a Python worker remembers, over all its tasks, before it starts anew.
-REMEMBERED = 1 << 20
+#: Distinct stretches that a task remembers before it starts anew.
+REMEMBERED = 1 << 19
 #: Stretches encoded at once; the tokenizer's own results take some hundred bytes each.
 CHUNK = 1 << 13
 
@@ -99,9 +98,3 @@ class Encoder:
         total = np.concatenate([[0], np.cumsum(count)])
         ids = self.ids[np.repeat(place - total[:-1], count) + np.arange(total[-1])]
         return ids, total[first]
-
-
-@cache
-def encoder(path: str) -> Encoder:
-    """The worker's encoder for a tokenizer file; it serves all tasks that the worker runs."""
-    return Encoder(path)

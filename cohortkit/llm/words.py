@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; a longer document is a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: Spark SQL pattern of the separators of plain words, and the same as a table over bytes.
 SPACES = r"[\x20\x09-\x0D]+"

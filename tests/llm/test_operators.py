@@ -184,7 +184,7 @@ def test_test_set_passages(spark, corpus, docs):
             phrases[tuple(words[p : p + 10])].add(item)
     benchmark = spark.createDataFrame(items, "item_id string, text string")
     found = by_id(decontaminate.contaminated_spans(docs, benchmark))
-    freed = by_id(decontaminate.without_spans(decontaminate.contaminated_spans(docs, benchmark)))
+    freed = by_id(decontaminate.contaminated_spans(docs, benchmark, cut=True))
     for i, text in corpus:
         words, hit, names = symbol_words(text), set(), set()
         for size in {len(phrase) for phrase in phrases}:

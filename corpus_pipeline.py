@@ -45,7 +45,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def cut_test_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of the benchmark out of the texts."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return with_text(docs, decontaminate.without_spans(decontaminate.contaminated_spans(docs, benchmark)))
+    return with_text(docs, decontaminate.contaminated_spans(docs, benchmark, cut=True))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

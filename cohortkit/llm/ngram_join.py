@@ -32,8 +32,6 @@ from cohortkit.llm.words import SPACE_BYTES, Words, mixed, ngrams, slices, words
 CLASSES = 1 << 16
 #: Documents of one pivot that a task compares with each other, or with as many others.
 CLUSTER = 1024
-#: Documents that share an n-gram; so many are all compared with its pivot, however little else they share.
-CROWD = 64
 
 
 def word_classes(hashes: np.ndarray) -> np.ndarray:
@@ -128,13 +126,12 @@ def possible_pairs(joined: DataFrame, percent: int, near: bool) -> DataFrame:
     The overlap is at most what the prefixes share up to the last shared
     n-gram, and then the rest of either set; behind the end of the prefix that
     ends first nothing was missed. With ``near``, pairs stay too whose prefixes
-    have an eighth in common, or an n-gram that a crowd shares.
+    have an eighth in common.
     """
     pairs = joined.groupBy("a", "b").agg(
         F.count("*").alias("common"),
         F.max("pos_a").alias("pos_a"),
         F.max("pos_b").alias("pos_b"),
-        *([F.max("holders").alias("holders")] if near else []),
         *(F.first(f"{name}_{side}").alias(f"{name}_{side}") for name in ("n", "last", "short") for side in "ab"),
     )
     rest_a = F.col("n_a") - F.when(F.col("last_a") <= F.col("last_b"), F.col("short_a")).otherwise(F.col("pos_a") + 1)
@@ -142,7 +139,7 @@ def possible_pairs(joined: DataFrame, percent: int, near: bool) -> DataFrame:
     most = F.col("common") + F.least(rest_a, rest_b)
     fits = most * (100 + percent) >= needed(F.col("n_a"), F.col("n_b"), percent)
     if near:
-        fits |= (F.col("common") * 8 >= F.least("short_a", "short_b")) | (F.col("holders") >= CROWD)
+        fits |= F.col("common") * 8 >= F.least("short_a", "short_b")
     return pairs.where(fits).select("a", "b")
 
 
@@ -265,7 +262,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     facts = facts.withColumn("typical", F.col("holders") / F.col("short")).withColumn("alone", F.col("short") - F.col("shared"))
     facts = facts.drop("holders", "shared")
     before = F.row_number().over(Window.partitionBy("doc").orderBy("pos")) - 1
-    held = saved(held.join(facts, "doc").withColumn("before", before), "shared-ngram-rows")
+    held = saved(held.drop("holders").join(facts, "doc").withColumn("before", before), "shared-ngram-rows")
     release_shuffles(spark)
 
     columns = ("pos", "n", "last", "short")
@@ -275,7 +272,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         F.col("pivot.doc").alias("b"),
         *(F.col(name).alias(f"{name}_a") for name in columns),
         *(F.col(f"pivot.{name}").alias(f"{name}_b") for name in columns),
-        "holders",
     )
     pairs = saved(possible_pairs(star.where(F.col("a") != F.col("b")), percent, near=True), "pivot-pairs")
     found = saved(compared(pairs, sets_of(docs, pairs, size, counts)), "pivot-comparisons")
@@ -306,7 +302,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     labels = saved(components(links), "components-around-pivots").withColumnRenamed("node", "doc")
 
     # What is left are pairs of different pivots and components that share a rare n-gram.
-    placed = held.drop("typical", "holders").join(
+    placed = held.drop("typical").join(
         members.select("doc", "pivot").join(labels, "doc", "left").withColumn("component", F.coalesce("component", "doc")), "doc"
     )
     placed = saved(placed, "placed-ngrams")

@@ -23,9 +23,12 @@ CHURN_MONTHS = 3
 
 
 def purchase_rhythm(tx: DataFrame) -> DataFrame:
-    """Per known customer: first and last purchase day, purchase days, mean gap."""
+    """Per known customer: first and last purchase day, purchase days, mean gap.
+
+    A return is no purchase: only lines with a positive quantity count.
+    """
     days = (
-        tx.where(F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull())
+        tx.where(F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull() & (F.col("quantity") > 0))
         .select("customer_id", F.to_date("invoice_ts").alias("day"))
         .distinct()
     )
@@ -89,8 +92,8 @@ def survival_curve(tx: DataFrame, churn_months: int = CHURN_MONTHS) -> DataFrame
     month. It has ended (an event) when the last active month lies more
     than ``churn_months`` months before the latest month in the data;
     otherwise it is censored at the latest month. Anonymous lines are one
-    customer, as in the cohort tables. The curve table has one row per
-    month index, so the running product is a window over a tiny table.
+    customer, as in the cohort tables. The curve table has one row for every
+    month index from 1 to the last, so the running product is a window over a tiny table.
     """
     timed = tx.where(F.col("invoice_ts").isNotNull())
     months = timed.select("customer_id", month_start("invoice_ts").alias("month")).distinct()
@@ -106,6 +109,9 @@ def survival_curve(tx: DataFrame, churn_months: int = CHURN_MONTHS) -> DataFrame
         F.count(F.when(F.col("ended"), 1)).alias("churned"),
         F.count(F.when(~F.col("ended"), 1)).alias("censored"),
     )
+    every = counts.agg(F.max("month_index").alias("last")).where("last is not null")
+    every = every.select(F.explode(F.sequence(F.lit(1).cast("bigint"), "last")).alias("month_index"))
+    counts = every.join(counts, "month_index", "left").fillna(0, ["churned", "censored"])
     later = Window.orderBy(F.col("month_index").desc()).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.orderBy("month_index").rowsBetween(Window.unboundedPreceding, 0)
     at_risk = counts.withColumn("at_risk", F.sum(F.col("churned") + F.col("censored")).over(later))

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.streaming import streams as S
-from cohortkit.streaming.folders import shared_folder
+from cohortkit.streaming.folders import is_folder, shared_folder
 
 
 def _stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The invoice line table as a stream, be it one file or a folder of part files."""
+    path = f"{tables}/invoice_lines.parquet"
+    if is_folder(spark, path):
+        return S.read_line_stream(spark, path)
     return S.read_line_stream(spark, tables, files="invoice_lines.parquet")
 
 

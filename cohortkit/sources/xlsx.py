@@ -72,7 +72,7 @@ def read_first_sheet(content: bytes):
         target, date1904 = _first_sheet(z)
         shared = _shared_strings(z)
         sheet = z.read(target)
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, EOFError, ValueError) as exc:
+    except Exception as exc:  # a damaged file can fail in any layer below
         raise WorkbookError(f"not a readable xlsx workbook: {type(exc).__name__}: {exc}") from exc
     rows: dict[int, dict[str, tuple[str, str]]] = {}
     try:
@@ -103,7 +103,7 @@ def read_first_sheet(content: bytes):
                 cell = ("n", v.text)
             rows.setdefault(row, {})[col] = cell
             el.clear()
-    except (ET.ParseError, IndexError, ValueError) as exc:
+    except Exception as exc:
         raise WorkbookError(f"unreadable sheet: {type(exc).__name__}: {exc}") from exc
     return rows, date1904
 

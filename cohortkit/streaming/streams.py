@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import cohort_index, month_start
 from cohortkit.sources.tables import INVOICE_LINE_SCHEMA
+from cohortkit.streaming.folders import path_exists
 
 LOG = "log"
 CHECKPOINT = "_checkpoint"
 
 
 def read_line_stream(
-    spark: SparkSession, folder: str, files: str | None = None, files_per_batch: int | None = 1
+    spark: SparkSession, folder: str, files: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Invoice line files of a landing folder as a stream, oldest file first.
 
@@ -157,4 +158,6 @@ def run_to_end(updates: DataFrame, folder: str) -> DataFrame:
     run = start(updates, folder, available_now=True)
     run.query.awaitTermination()
     spark = updates.sparkSession
-    return spark.read.parquet(run.log_path)
+    if not path_exists(spark, run.log_path):  # the input had no rows
+        return spark.createDataFrame([], updates.schema).withColumn("batch_id", F.lit(0).cast("bigint"))
+    return spark.read.schema(updates.schema.add("batch_id", "long")).parquet(run.log_path)

@@ -12,7 +12,7 @@ import pytest
 
 from cohortkit.operators import lifetimes as LT
 from cohortkit.operators import som as SOM
-from cohortkit.operators.clustering import FEATURES, seed_pool
+from cohortkit.operators.clustering import FEATURES, draw_centres
 from cohortkit.operators.quantity_clusters import customer_quantity_clusters
 
 TX_SCHEMA = "customer_id bigint, invoice_no string, invoice_ts timestamp_ntz, quantity bigint, unit_price decimal(18,4)"
@@ -57,8 +57,8 @@ def _tx(spark):
 
 def _brute_churn():
     days = {}
-    for c, _, t, _, _ in TX:
-        if c is not None and t is not None:
+    for c, _, t, quantity, _ in TX:
+        if c is not None and t is not None and quantity > 0:  # a return is no purchase
             days.setdefault(c, set()).add(t.date())
     snapshot = max(t.date() for _, _, t, _, _ in TX if t is not None)
     active = dict(ACCOUNTS)
@@ -110,7 +110,7 @@ def _brute_km(churn_months=LT.CHURN_MONTHS):
         ended = latest - hi > churn_months
         lives.append((hi - lo + 1 if ended else latest - lo + 1, ended))
     rows, surv = [], 1.0
-    for t in sorted({d for d, _ in lives}):
+    for t in range(1, max(d for d, _ in lives) + 1):
         at_risk = sum(1 for d, _ in lives if d >= t)
         churned = sum(1 for d, e in lives if d == t and e)
         censored = sum(1 for d, e in lives if d == t and not e)
@@ -144,9 +144,7 @@ def _feature_rows():
 FEATURE_SCHEMA = "customer_id bigint, tier string, recency_days double, frequency double, spend double, tenure_days double"
 
 
-def _numpy_som(pool, rows, cols, epochs, final_radius, seed, x):
-    rng = random.Random(seed)
-    weights = pool[rng.sample(range(len(pool)), rows * cols)].astype(float)
+def _numpy_som(weights, rows, cols, epochs, final_radius, x):
     grid = np.array([(r, c) for r in range(rows) for c in range(cols)], dtype=float)
     gd2 = ((grid[:, None, :] - grid[None, :, :]) ** 2).sum(axis=2)
     start = max(rows, cols) / 2.0
@@ -167,10 +165,11 @@ def test_som_matches_numpy_batch_map(spark):
     df = spark.createDataFrame(rows, FEATURE_SCHEMA)
     weights = SOM.fit_som(df, 3, 3, epochs=8, seed=2)
     full = df.select(*FEATURES).dropna()
-    pool, complete = seed_pool(full, FEATURES, 2)
-    assert complete
+    (drawn,) = draw_centres(full, FEATURES, [9], 2, spread=False)
     x = np.array([r[2:] for r in rows if None not in r[2:]], dtype=float)
-    exp = _numpy_som(pool, 3, 3, 8, 0.5, 2, x)
+    # The start is nine different points of the table.
+    assert len({*map(tuple, drawn)} & {*map(tuple, x)}) == 9
+    exp = _numpy_som(np.array(drawn), 3, 3, 8, 0.5, x)
     assert np.allclose(weights, exp, atol=1e-9)
     # The same seed gives the same map.
     assert np.allclose(weights, SOM.fit_som(df.repartition(5), 3, 3, epochs=8, seed=2), atol=1e-9)

@@ -95,3 +95,17 @@ def test_loads_without_broadcast_match(spark, data_dir, monkeypatch):
     state = tempfile.mkdtemp(prefix="loads-")
     assert L.apply_customer_loads(lines, state) > 0
     assert_same(L.customer_table(spark, state), tables, SP.STREAM_CUSTOMER_METRICS_SQL)
+
+
+@pytest.mark.parametrize("files", [3, 0])
+def test_streams_read_a_table_of_part_files(spark, data_dir, tmp_path, files):
+    """A folder of part files, and one without rows, give what the batch job gives."""
+    from cohortkit.plans import cohorts, streams
+
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/invoice_lines.parquet")
+    rows = lines.repartition(files) if files else lines.limit(0)
+    rows.write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    found = {tuple(r) for r in streams.stream_cohort_counts(spark, str(tmp_path)).collect()}
+    assert found == {tuple(r) for r in cohorts.cohort_counts(spark, str(tmp_path)).collect()}
+    assert bool(found) == bool(files)
+    assert (streams.stream_monthly_active(spark, str(tmp_path)).count() > 0) == bool(files)

@@ -32,6 +32,8 @@ from cohortkit.llm.words import SPACE_BYTES, Words, mixed, ngrams, slices, words
 CLASSES = 1 << 16
 #: Documents of one pivot that a task compares with each other, or with as many others.
 CLUSTER = 1024
+#: Bits that tell which documents to compare in full: 4 MB, enough for tens of millions of them.
+MARKS = 1 << 25
 
 
 def word_classes(hashes: np.ndarray) -> np.ndarray:
@@ -105,19 +107,47 @@ def document_sets(docs: DataFrame, size: int, percent: int, counts: np.ndarray)
     return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, n long, h1 long, h2 long, prefix array<long>")
 
 
-def full_sets(docs: DataFrame, size: int, counts: np.ndarray) -> DataFrame:
-    """``doc`` and ``grams``, the sorted keys of all its n-grams."""
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
+def marked(ids: Column) -> Column:
+    """The mark of each id, from 1 to ``MARKS``."""
+    return F.pmod(F.xxhash64(ids), F.lit(MARKS)) + 1
+
+
+def marks_of(ids: DataFrame) -> np.ndarray:
+    """One bit for each mark, set if one of the ``ids`` (``doc``) has it; its size doesn't depend on their number."""
+    mark = marked(F.col("doc"))
+    rows = ids.groupBy(F.bitmap_bucket_number(mark).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits")
+    )
+    bits = np.zeros(MARKS // 8, np.uint8)
+    for row in rows.collect():  # MARKS / 32768 rows at most
+        part = np.frombuffer(bytes(row.bits), np.uint8)
+        bits[(row.bucket - 1) * len(part) :][: len(part)] = part
+    return bits
+
+
+def full_sets(docs: DataFrame, ids: DataFrame, size: int, counts: np.ndarray) -> DataFrame:
+    """``doc`` and ``grams``, the sorted keys of all its n-grams, for the documents in ``ids`` and a few others.
+
+    Marks of the wanted ids go to the texts, so no text is shuffled to find
+    out which documents are wanted. The caller's join drops the few others.
+    """
+    context = docs.sparkSession.sparkContext
+    shared, marks = context.broadcast(counts), context.broadcast(marks_of(ids))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data in slices(batches):
+        def wanted() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                mark = batch.column("mark").to_numpy() - 1
+                yield batch.filter(pa.array((marks.value[mark >> 3] >> (mark & 7).astype(np.uint8)) & 1 == 1))
+
+        for rows, data in slices(wanted()):
             keys, first = ngram_keys(words(data, SPACE_BYTES, lower=True), size, shared.value)
             sets = [np.unique(keys[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
             ends = pa.array(np.concatenate([[0], np.cumsum([len(x) for x in sets])]), pa.int32())
             grams = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([*sets, keys[:0]])))
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), grams], ["doc", "grams"])
 
-    return docs.select("doc_id", "text").mapInArrow(scan, "doc long, grams array<long>")
+    return docs.select("doc_id", "text", marked(F.col("doc_id")).alias("mark")).mapInArrow(scan, "doc long, grams array<long>")
 
 
 def possible_pairs(joined: DataFrame, percent: int, near: bool) -> DataFrame:
@@ -143,7 +173,7 @@ def possible_pairs(joined: DataFrame, percent: int, near: bool) -> DataFrame:
     return pairs.where(fits).select("a", "b")
 
 
-def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def compared(pairs: DataFrame, docs: DataFrame, size: int, counts: np.ndarray) -> DataFrame:
     """For each pair (a, b): both sizes, the overlap and ``differs``, the n-grams that only one of them has.
 
     Pairs that surely have a similarity below one third are left out.
@@ -171,7 +201,9 @@ def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             kinds = [pa.int64()] * 5 + [pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], names)
 
-    sides = [sets.select(F.col("doc").alias(side), F.col("grams").alias(f"grams_{side}")) for side in "ab"]
+    sides = [
+        full_sets(docs, pairs.select(F.col(side).alias("doc")), size, counts).toDF(side, f"grams_{side}") for side in "ab"
+    ]
     return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(
         compare, "a long, b long, n_a long, n_b long, overlap long, differs array<long>"
     )
@@ -274,7 +306,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         *(F.col(f"pivot.{name}").alias(f"{name}_b") for name in columns),
     )
     pairs = saved(possible_pairs(star.where(F.col("a") != F.col("b")), percent, near=True), "pivot-pairs")
-    found = saved(compared(pairs, sets_of(docs, pairs, size, counts)), "pivot-comparisons")
+    found = saved(compared(pairs, docs, size, counts), "pivot-comparisons")
     links = found.where(similar(percent)).select("a", "b")
     labels = saved(components(links), "pivot-components")
     release_shuffles(spark)
@@ -329,7 +361,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
     crossing = crossing.withColumnsRenamed({"doc_a": "a", "doc_b": "b"})
     pairs = saved(possible_pairs(crossing, percent, near=False), "crossing-pairs")
-    found = saved(compared(pairs, sets_of(docs, pairs, size, counts)).where(similar(percent)).select("a", "b"), "crossing-links")
+    found = saved(compared(pairs, docs, size, counts).where(similar(percent)).select("a", "b"), "crossing-links")
     labels = saved(components(links.union(found)), "components").withColumnRenamed("node", "doc")
     release_shuffles(spark)
     groups = heads.select("h1", "h2", "n", "doc").join(labels, "doc", "left")
@@ -338,9 +370,3 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     return sets.drop("prefix").join(groups, ["h1", "h2", "n"], "left").select(
         "doc_id", F.col("n").alias("n_ngrams"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
-
-
-def sets_of(docs: DataFrame, pairs: DataFrame, size: int, counts: np.ndarray) -> DataFrame:
-    """The full sets of the documents that occur in ``pairs``."""
-    wanted = saved(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "compared-documents")
-    return saved(full_sets(docs.join(wanted, "doc_id", "left_semi"), size, counts), "compared-sets")

@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 
 from cohortkit.llm.components import components
 from cohortkit.llm.tables import release_shuffles, saved
-from cohortkit.llm.words import SPACE_BYTES, Words, mixed, ngrams, slices, words
+from cohortkit.llm.words import SPACE_BYTES, Texts, Words, mixed, ngrams, slices, texts, words
 
 #: Classes that words are counted in, to tell rare from common ones.
 CLASSES = 1 << 16
@@ -125,29 +125,23 @@ def marks_of(ids: DataFrame) -> np.ndarray:
     return bits
 
 
-def full_sets(docs: DataFrame, ids: DataFrame, size: int, counts: np.ndarray) -> DataFrame:
-    """``doc`` and ``grams``, the sorted keys of all its n-grams, for the documents in ``ids`` and a few others.
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc`` and ``text`` of the documents in ``ids`` (``doc``) and of a few others.
 
     Marks of the wanted ids go to the texts, so no text is shuffled to find
     out which documents are wanted. The caller's join drops the few others.
     """
-    context = docs.sparkSession.sparkContext
-    shared, marks = context.broadcast(counts), context.broadcast(marks_of(ids))
+    marks = docs.sparkSession.sparkContext.broadcast(marks_of(ids))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def wanted() -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                mark = batch.column("mark").to_numpy() - 1
-                yield batch.filter(pa.array((marks.value[mark >> 3] >> (mark & 7).astype(np.uint8)) & 1 == 1))
-
-        for rows, data in slices(wanted()):
-            keys, first = ngram_keys(words(data, SPACE_BYTES, lower=True), size, shared.value)
-            sets = [np.unique(keys[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
-            ends = pa.array(np.concatenate([[0], np.cumsum([len(x) for x in sets])]), pa.int32())
-            grams = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([*sets, keys[:0]])))
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), grams], ["doc", "grams"])
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            mark = batch.column("mark").to_numpy() - 1
+            found = (marks.value[mark >> 3] >> (mark & 7).astype(np.uint8)) & 1 == 1
+            yield batch.select(["doc", "text"]).filter(pa.array(found))
 
-    return docs.select("doc_id", "text", marked(F.col("doc_id")).alias("mark")).mapInArrow(scan, "doc long, grams array<long>")
+    return docs.select(F.col("doc_id").alias("doc"), "text", marked(F.col("doc_id")).alias("mark")).mapInArrow(
+        wanted, "doc long, text string"
+    )
 
 
 def possible_pairs(joined: DataFrame, percent: int, near: bool) -> DataFrame:
@@ -156,7 +150,7 @@ def possible_pairs(joined: DataFrame, percent: int, near: bool) -> DataFrame:
     The overlap is at most what the prefixes share up to the last shared
     n-gram, and then the rest of either set; behind the end of the prefix that
     ends first nothing was missed. With ``near``, pairs stay too whose prefixes
-    have an eighth in common.
+    have an eighth in common, unless one set is over three times the other.
     """
     pairs = joined.groupBy("a", "b").agg(
         F.count("*").alias("common"),
@@ -169,21 +163,33 @@ def possible_pairs(joined: DataFrame, percent: int, near: bool) -> DataFrame:
     most = F.col("common") + F.least(rest_a, rest_b)
     fits = most * (100 + percent) >= needed(F.col("n_a"), F.col("n_b"), percent)
     if near:
-        fits |= F.col("common") * 8 >= F.least("short_a", "short_b")
+        fits |= (F.col("common") * 8 >= F.least("short_a", "short_b")) & (3 * F.least("n_a", "n_b") >= F.greatest("n_a", "n_b"))
     return pairs.where(fits).select("a", "b")
 
 
 def compared(pairs: DataFrame, docs: DataFrame, size: int, counts: np.ndarray) -> DataFrame:
     """For each pair (a, b): both sizes, the overlap and ``differs``, the n-grams that only one of them has.
 
-    Pairs that surely have a similarity below one third are left out.
+    Texts are shuffled, as they take less room than their n-grams. Pairs that
+    surely have a similarity below one third are left out.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
+
+    def sets(data: Texts) -> list[np.ndarray]:
+        keys, first = ngram_keys(words(data, SPACE_BYTES, lower=True), size, shared.value)
+        return [np.unique(keys[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for rows, data in slices(batches, "text_a"):
+            a, b = (rows.column(x).to_numpy() for x in "ab")
+            # Rows of one pivot follow each other; its set is made once for them.
+            new = np.concatenate([[True], b[1:] != b[:-1]])
+            pivots = sets(texts(rows.column("text_b").filter(pa.array(new))))
             out = []
-            for a, b, left, right in zip(*(batch.column(x) for x in ("a", "b", "grams_a", "grams_b")), strict=True):
-                left, right = left.values.to_numpy(), right.values.to_numpy()
+            for i, (left, pivot) in enumerate(zip(sets(data), np.cumsum(new) - 1, strict=True)):
+                right = pivots[pivot]
+                if not len(left):  # an empty row that repeats another's doc_id
+                    continue
                 # Suffix filter: cut at one n-gram, each side of one set can only match its side of the other.
                 cut = len(left) // 2
                 other = np.searchsorted(right, left[cut])
@@ -194,16 +200,14 @@ def compared(pairs: DataFrame, docs: DataFrame, size: int, counts: np.ndarray) -
                 # Far from its pivot, a document is better off on its own.
                 close = 3 * common >= len(left) + len(right) - common
                 differs = np.setxor1d(left, right, assume_unique=True) if close else None
-                out.append((a.as_py(), b.as_py(), len(left), len(right), common, differs))
+                out.append((int(a[i]), int(b[i]), len(left), len(right), common, differs))
             if not out:
                 continue
             names = ["a", "b", "n_a", "n_b", "overlap", "differs"]
             kinds = [pa.int64()] * 5 + [pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], names)
 
-    sides = [
-        full_sets(docs, pairs.select(F.col(side).alias("doc")), size, counts).toDF(side, f"grams_{side}") for side in "ab"
-    ]
+    sides = [texts_of(docs, pairs.select(F.col(side).alias("doc"))).toDF(side, f"text_{side}") for side in "ab"]
     return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(
         compare, "a long, b long, n_a long, n_b long, overlap long, differs array<long>"
     )

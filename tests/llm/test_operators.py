@@ -167,6 +167,14 @@ def test_similar_documents_of_no_rows(spark):
     assert ngram_join.near_duplicates(empty(spark)).count() == 0
 
 
+def test_similar_documents_with_a_repeated_id(spark):
+    """An id may come back with an empty text; its other row still finds its near copy."""
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (1, None), (2, text + " more"), (3, "other words")], "doc_id long, text string")
+    found = {(r.doc_id, r.component_id) for r in ngram_join.near_duplicates(docs).collect()}
+    assert found == {(1, 1), (2, 1), (3, 3)}
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(60, 50), (50, 60), (7, 7)], "a long, b long")
     found = {row.node: row.component for row in components(links).collect()}

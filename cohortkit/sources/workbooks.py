@@ -86,7 +86,13 @@ def _whole(cell) -> int:
     f = _number(cell)
     if not f.is_integer():
         raise BadCell(f"not a whole number: {cell[1]!r}")
-    return int(f)
+    try:
+        whole = int(cell[1])  # a float would lose digits of long ids
+    except ValueError:
+        whole = int(f)
+    if not -(2**63) <= whole < 2**63:
+        raise BadCell(f"whole number out of range: {cell[1]!r}")
+    return whole
 
 
 def _price(cell) -> Decimal:
@@ -102,17 +108,19 @@ def _price(cell) -> Decimal:
         raise BadCell(f"not a price: {v!r}") from exc
     if not d.is_finite():
         raise BadCell(f"not a price: {v!r}")
-    out = d.quantize(Decimal("0.001"), rounding=ROUND_HALF_EVEN)
-    if abs(out) >= Decimal("1e9"):
+    if abs(d) >= Decimal("999999999.9995"):
         raise BadCell(f"price out of range: {v!r}")
-    return out
+    return d.quantize(Decimal("0.001"), rounding=ROUND_HALF_EVEN)
 
 
 def _timestamp(cell, date1904: bool) -> datetime.datetime:
     kind, v = cell
     if kind == "n":
         epoch = EPOCH_1904 if date1904 else EPOCH_1900
-        return epoch + datetime.timedelta(seconds=round(float(v) * 86400.0))
+        try:
+            return epoch + datetime.timedelta(seconds=round(float(v) * 86400.0))
+        except (OverflowError, ValueError) as exc:
+            raise BadCell(f"date out of range: {v!r}") from exc
     if kind == "s":
         try:
             return datetime.datetime.strptime(v.strip(), TEXT_DATE_FORMAT)
@@ -231,7 +239,8 @@ def ingest_workbooks(spark: SparkSession, files: DataFrame, lines_path: str, qua
     """Append new exports to the invoice line table, quarantining the rest.
 
     Files already ingested are skipped: a file counts as done when its path
-    is an ``export_file`` of the line table or is in the file quarantine.
+    is an ``export_file`` of the line table, in the file quarantine, or in the
+    list ``finished`` beside it, which also has workbooks without a good row.
     Lines of all new files are appended in one job, so a stopped run leaves
     either all of its lines or none, and a rerun picks the files up again.
     """
@@ -239,8 +248,10 @@ def ingest_workbooks(spark: SparkSession, files: DataFrame, lines_path: str, qua
     if _exists(spark, lines_path):
         done.append(spark.read.schema(INVOICE_LINE_SCHEMA).parquet(lines_path).select(F.col("export_file").alias("path")))
     bad_files_path = os.path.join(quarantine_path, "files")
-    if _exists(spark, bad_files_path):
-        done.append(spark.read.parquet(bad_files_path).select("path"))
+    finished_path = os.path.join(quarantine_path, "finished")
+    for listed in (bad_files_path, finished_path):
+        if _exists(spark, listed):
+            done.append(spark.read.parquet(listed).select("path"))
     new = files
     for d in done:
         new = new.join(d.distinct(), "path", "left_anti")
@@ -249,6 +260,7 @@ def ingest_workbooks(spark: SparkSession, files: DataFrame, lines_path: str, qua
     result.bad_rows.write.mode("append").parquet(os.path.join(quarantine_path, "rows"))
     as_invoice_lines(result.lines, new).write.mode("append").parquet(lines_path)
     result.bad_files.write.mode("append").parquet(bad_files_path)
+    new.select("path").write.mode("append").parquet(finished_path)
     return result
 
 

@@ -7,13 +7,15 @@ writes a new snapshot of the maintained tables, and only then records the
 applied loads in a ledger. A stopped run leaves at most an unreferenced
 snapshot that the next run overwrites, so no load is applied twice and
 the result does not depend on how many runs, stops and restarts occurred.
+Snapshots are numbered by run, so an export that arrives late but sorts
+before applied ones still makes the newest snapshot.
 
 Layout of a state folder::
 
-    ledger/                  load_seq, export_file, upto (the run's last load)
-    customers/upto=N/        customer summary after loads 1..N
-    pairs/upto=N/            distinct (customer, month) pairs after loads 1..N
-    cells/upto=N/            cohort cells after loads 1..N
+    ledger/                  load_seq, export_file, run (the run that applied it)
+    customers/run=N/         customer summary after runs 1..N
+    pairs/run=N/             distinct (customer, month) pairs after runs 1..N
+    cells/run=N/             cohort cells after runs 1..N
 """
 
 from __future__ import annotations
@@ -53,21 +55,21 @@ def _ledger(spark: SparkSession, state: str) -> DataFrame | None:
 
 
 def committed(spark: SparkSession, state: str) -> tuple[set[str], int]:
-    """Export files already applied and the last snapshot they produced."""
+    """Export files already applied and the last run."""
     ledger = _ledger(spark, state)
     if ledger is None:
         return set(), 0
-    rows = ledger.select("export_file", "upto").collect()
-    return {r["export_file"] for r in rows}, max((r["upto"] for r in rows), default=0)
+    rows = ledger.select("export_file", "run").collect()
+    return {r["export_file"] for r in rows}, max((r["run"] for r in rows), default=0)
 
 
 def _pending(spark: SparkSession, lines: DataFrame, state: str, max_loads: int | None):
-    done, upto = committed(spark, state)
+    done, run = committed(spark, state)
     order = load_order(lines)
     pending = [ld for ld in order if ld.export_file not in done]
     if max_loads is not None:
         pending = pending[:max_loads]
-    return pending, upto
+    return pending, run
 
 
 # Pending-load tables up to this many files are broadcast to the line scan;
@@ -76,26 +78,29 @@ BROADCAST_LOADS = 100_000
 
 
 def _pending_lines(spark: SparkSession, lines: DataFrame, pending: list[Load]) -> DataFrame:
-    table = spark.createDataFrame([(ld.export_file, ld.seq) for ld in pending], "export_file string, load_seq bigint")
+    table = spark.createDataFrame([(ld.export_file, ld.seq) for ld in pending], "pending_file string, load_seq bigint")
     if len(pending) <= BROADCAST_LOADS:
         table = F.broadcast(table)
-    return lines.join(table, "export_file")
+    return lines.join(table, F.col("export_file").eqNullSafe(F.col("pending_file"))).drop("pending_file")
 
 
-def _record(spark: SparkSession, state: str, pending: list[Load], upto: int) -> None:
-    rows = [(ld.seq, ld.export_file, upto) for ld in pending]
-    spark.createDataFrame(rows, "load_seq bigint, export_file string, upto bigint").write.mode("append").parquet(
+def _record(spark: SparkSession, state: str, pending: list[Load], run: int) -> None:
+    rows = [(ld.seq, ld.export_file, run) for ld in pending]
+    spark.createDataFrame(rows, "load_seq bigint, export_file string, run bigint").write.mode("append").parquet(
         os.path.join(state, "ledger")
     )
 
 
-def _snapshot(state: str, table: str, upto: int) -> str:
-    return os.path.join(state, table, f"upto={upto}")
+def _snapshot(state: str, table: str, run: int) -> str:
+    return os.path.join(state, table, f"run={run}")
 
 
 # Customer summary ---------------------------------------------------------
 
 SUMMARY_COLUMNS = ("customer_id", "first_date", "last_date", "frequency", "spend_sum", "null_price_lines")
+SUMMARY_SCHEMA = (
+    "customer_id bigint, first_date date, last_date date, frequency bigint, spend_sum decimal(38,3), null_price_lines bigint"
+)
 
 
 def _summaries(lines: DataFrame) -> DataFrame:
@@ -122,14 +127,14 @@ def _merge_summaries(parts: DataFrame) -> DataFrame:
 def apply_customer_loads(lines: DataFrame, state: str, max_loads: int | None = None) -> int:
     """Merge pending loads into the customer summary; returns loads applied."""
     spark = lines.sparkSession
-    pending, upto = _pending(spark, lines, state, max_loads)
+    pending, run = _pending(spark, lines, state, max_loads)
     if not pending:
         return 0
     new = _summaries(_pending_lines(spark, lines, pending))
-    if upto:
-        prev = spark.read.parquet(_snapshot(state, "customers", upto)).select(*SUMMARY_COLUMNS)
+    if run:
+        prev = spark.read.parquet(_snapshot(state, "customers", run)).select(*SUMMARY_COLUMNS)
         new = prev.unionByName(new)
-    last = pending[-1].seq
+    last = run + 1
     _merge_summaries(new).write.mode("overwrite").parquet(_snapshot(state, "customers", last))
     _record(spark, state, pending, last)
     return len(pending)
@@ -137,8 +142,11 @@ def apply_customer_loads(lines: DataFrame, state: str, max_loads: int | None = N
 
 def customer_table(spark: SparkSession, state: str) -> DataFrame:
     """The current customer summary after all committed loads."""
-    _, upto = committed(spark, state)
-    cur = spark.read.parquet(_snapshot(state, "customers", upto))
+    _, run = committed(spark, state)
+    if not run:
+        cur = spark.createDataFrame([], SUMMARY_SCHEMA)
+    else:
+        cur = spark.read.parquet(_snapshot(state, "customers", run))
     return cur.select(
         "customer_id",
         "first_date",
@@ -151,6 +159,9 @@ def customer_table(spark: SparkSession, state: str) -> DataFrame:
 
 # Cohort cells ---------------------------------------------------------------
 
+CELL_SCHEMA = "cohort_month date, cohort_index bigint, active_customers bigint"
+
+
 def _cells(pairs: DataFrame) -> DataFrame:
     return with_cohort(pairs).groupBy(*CELL_KEYS).agg(F.count(F.lit(1)).alias("active_customers"))
 
@@ -164,17 +175,17 @@ def apply_cohort_loads(lines: DataFrame, state: str, max_loads: int | None = Non
     all of that customer's months.
     """
     spark = lines.sparkSession
-    pending, upto = _pending(spark, lines, state, max_loads)
+    pending, run = _pending(spark, lines, state, max_loads)
     if not pending:
         return 0
     batch = _pending_lines(spark, lines, pending).where(F.col("invoice_ts").isNotNull())
     batch_pairs = batch.select("customer_id", month_start("invoice_ts").alias("month")).distinct()
-    if upto:
-        prev_pairs = spark.read.parquet(_snapshot(state, "pairs", upto))
-        prev_cells = spark.read.parquet(_snapshot(state, "cells", upto))
+    if run:
+        prev_pairs = spark.read.parquet(_snapshot(state, "pairs", run))
+        prev_cells = spark.read.parquet(_snapshot(state, "cells", run))
     else:
         prev_pairs = spark.createDataFrame([], "customer_id bigint, month date")
-        prev_cells = spark.createDataFrame([], "cohort_month date, cohort_index bigint, active_customers bigint")
+        prev_cells = spark.createDataFrame([], CELL_SCHEMA)
     batch_pairs = materialize(batch_pairs)
     touched = batch_pairs.select("customer_id").distinct()
     null_safe = prev_pairs.customer_id.eqNullSafe(touched.customer_id)
@@ -191,7 +202,7 @@ def apply_cohort_loads(lines: DataFrame, state: str, max_loads: int | None = Non
         .where(F.col("active_customers") != 0)
     )
     pairs = prev_pairs.unionByName(batch_pairs).distinct()
-    last = pending[-1].seq
+    last = run + 1
     pairs.write.mode("overwrite").parquet(_snapshot(state, "pairs", last))
     cells.write.mode("overwrite").parquet(_snapshot(state, "cells", last))
     _record(spark, state, pending, last)
@@ -200,5 +211,6 @@ def apply_cohort_loads(lines: DataFrame, state: str, max_loads: int | None = Non
 
 def cohort_cells(spark: SparkSession, state: str) -> DataFrame:
     """The current cohort retention cells after all committed loads."""
-    _, upto = committed(spark, state)
-    return retention_rates(spark.read.parquet(_snapshot(state, "cells", upto)))
+    _, run = committed(spark, state)
+    cells = spark.read.parquet(_snapshot(state, "cells", run)) if run else spark.createDataFrame([], CELL_SCHEMA)
+    return retention_rates(cells)

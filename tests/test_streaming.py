@@ -1,5 +1,7 @@
+import datetime
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,7 +73,8 @@ def test_loads_in_many_runs_with_a_stop(spark, data_dir, monkeypatch):
         m.setattr(L, "_record", stop)
         with pytest.raises(RuntimeError):
             L.apply_cohort_loads(lines, state, max_loads=30)
-    assert L.committed(spark, state)[1] == 50
+    done, run = L.committed(spark, state)
+    assert (len(done), run) == (50, 1)
     while L.apply_cohort_loads(lines, state, max_loads=120):
         pass
     _same(L.cohort_cells(spark, state), C.cohort_retention(spark, tables))
@@ -81,6 +84,23 @@ def test_loads_in_many_runs_with_a_stop(spark, data_dir, monkeypatch):
     assert_same(L.customer_table(spark, cstate), tables, SP.STREAM_CUSTOMER_METRICS_SQL)
 
 
+def test_exports_that_sort_before_applied_ones(spark, tmp_path):
+    """Each new export counts, wherever it sorts; no export at all gives no rows."""
+    schema = ("customer_id bigint, invoice_ts timestamp_ntz, quantity bigint, unit_price decimal(12,3), "
+              "loaded_at timestamp_ntz, export_file string")
+    day = [datetime.datetime(2024, 1, d) for d in range(1, 8)]
+    price = Decimal("2.000")
+    customers, cells = str(tmp_path / "customers"), str(tmp_path / "cells")
+    rows = []
+    for name, loaded in ((None, None), ("c", 4), ("a", 1), ("b", 3), (None, 2), ("d", 6)):
+        if loaded:
+            rows.append((1, day[loaded], 1, price, day[loaded], name))
+        lines = spark.createDataFrame(rows, schema)
+        assert L.apply_customer_loads(lines, customers) == L.apply_cohort_loads(lines, cells) == bool(loaded)
+        assert [r.frequency for r in L.customer_table(spark, customers).collect()] == ([len(rows)] if rows else [])
+        assert L.cohort_cells(spark, cells).count() == bool(rows)
+
+
 def test_registered_incremental_jobs(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     _same(LP.cohort_incremental_update(spark, tables), C.cohort_retention(spark, tables))

@@ -5,7 +5,9 @@ import tempfile
 import zipfile
 from decimal import Decimal
 
-from cohortkit.sources.workbooks import ingest_workbooks, parse_workbook, parse_workbooks
+import pytest
+
+from cohortkit.sources.workbooks import BadCell, _timestamp, ingest_workbooks, parse_workbook, parse_workbooks
 
 HEADER = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
 # Invoice lines made up for the test; the anonymous lines have no CustomerID cell.
@@ -140,3 +142,26 @@ def test_distributed_parse_and_idempotent_append(spark):
     table = spark.read.parquet(lines_path)
     assert table.count() == len(LINES)
     assert spark.read.parquet(os.path.join(quarantine, "files")).count() == 1
+
+
+def test_cells_out_of_range_quarantine_their_row():
+    long_id = 12345678901234567
+    far = LINES[0][:4] + (datetime.datetime(2010, 12, 1), Decimal("1e26"), 1, "France")
+    many = LINES[0][:3] + (10**20,) + LINES[0][4:]
+    good = LINES[0][:6] + (long_id, "France")
+    recs = parse_workbook("x/export.xlsx", make_xlsx([far, many, good]))
+    assert _lines(recs) == [good]
+    assert [r["sheet_row"] for r in recs if r["kind"] == "bad_row"] == [2, 3, 6]
+    with pytest.raises(BadCell):
+        _timestamp(("n", "1e12"), False)
+
+
+def test_workbook_without_good_rows_is_quarantined_once(spark, tmp_path):
+    content = make_xlsx([])
+    files = spark.createDataFrame(
+        [("file:/in/a.xlsx", datetime.datetime(2024, 1, 1), len(content), bytearray(content))],
+        "path string, modification_time timestamp_ntz, length bigint, content binary",
+    )
+    for _ in range(3):
+        ingest_workbooks(spark, files, str(tmp_path / "lines"), str(tmp_path / "quarantine"))
+        assert spark.read.parquet(str(tmp_path / "quarantine" / "rows")).count() == 1

@@ -106,14 +106,13 @@ def retention_matrix(
     return wide.select("cohort_month", *[F.col(str(i)).alias(f"{prefix}{i}") for i in indexes])
 
 
-def retention_long(matrix: DataFrame, prefix: str = "m", value: str = "retention_pct") -> DataFrame:
-    """Wide cells back to (cohort_month, cohort_index, value), dropping null cells."""
-    cols = [c for c in matrix.columns if c.startswith(prefix) and c[len(prefix):].isdigit()]
-    long = matrix.unpivot("cohort_month", cols, "column", value)
-    return long.where(F.col(value).isNotNull()).select(
-        "cohort_month",
-        F.substring("column", len(prefix) + 1, 10).cast("bigint").alias("cohort_index"),
-        value,
+def retention_long(rates: DataFrame) -> DataFrame:
+    """Retention cells with the cohort month as epoch seconds (midnight UTC) and as a label."""
+    return rates.select(
+        (F.unix_date("cohort_month").cast("bigint") * 86400).alias("cohort_epoch"),
+        "cohort_index",
+        month_label("cohort_month").alias("cohort_label"),
+        "retention_pct",
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.operators import cohorts as C
 from cohortkit.sources.tables import read_invoice_lines, table_path, transactions
+from cohortkit.streaming.folders import stored
 
 # Month indexes shown in the wide retention tables.
 MATRIX_INDEXES = tuple(range(1, 26))
@@ -31,11 +32,16 @@ def cohort_sizes(spark: SparkSession, tables: str) -> DataFrame:
     return C.cohort_sizes(C.cohort_counts(_tx(spark, tables)))
 
 
-def cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
+def retention_cells(spark: SparkSession, tables: str) -> DataFrame:
     """Cohort cells with active customers, cohort size and retention percentage."""
     return C.retention_rates(C.cohort_counts(_tx(spark, tables)))
 
 
+def cohort_retention(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The retention cells, written as a table to the new folder ``output``."""
+    return stored(retention_cells(spark, tables), "cohort-retention", output)
+
+
 def customer_cohorts(spark: SparkSession, tables: str) -> DataFrame:
     """Each customer's acquisition month, last active month and active months."""
     return C.customer_cohorts(_tx(spark, tables))
@@ -43,7 +49,7 @@ def customer_cohorts(spark: SparkSession, tables: str) -> DataFrame:
 
 def retention_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """Wide retention percentages, columns m1..m25."""
-    return C.retention_matrix(cohort_retention(spark, tables), "retention_pct", MATRIX_INDEXES)
+    return C.retention_matrix(retention_cells(spark, tables), "retention_pct", MATRIX_INDEXES)
 
 
 def retention_count_matrix(spark: SparkSession, tables: str) -> DataFrame:
@@ -53,12 +59,17 @@ def retention_count_matrix(spark: SparkSession, tables: str) -> DataFrame:
 
 def retention_heatmap(spark: SparkSession, tables: str) -> DataFrame:
     """Retention heatmap cells after month 1 with labels and cohort order."""
-    return C.retention_heatmap(cohort_retention(spark, tables))
+    return C.retention_heatmap(retention_cells(spark, tables))
 
 
 def retention_curves(spark: SparkSession, tables: str) -> DataFrame:
     """Retention line-chart series, one per cohort."""
-    return C.retention_curves(cohort_retention(spark, tables))
+    return C.retention_curves(retention_cells(spark, tables))
+
+
+def retention_long(spark: SparkSession, tables: str) -> DataFrame:
+    """Retention percentages in long form, as the charts read them."""
+    return C.retention_long(retention_cells(spark, tables))
 
 
 def monthly_active_customers(spark: SparkSession, tables: str) -> DataFrame:
@@ -136,6 +147,12 @@ RETENTION_CURVES_SQL = _CELLS_SQL + """
 SELECT strftime(cohort_month, '%b %Y') AS cohort_label, cohort_month, cohort_index, retention_pct FROM rates
 """
 
+RETENTION_LONG_SQL = _CELLS_SQL + """
+SELECT CAST(epoch(cohort_month) AS BIGINT) AS cohort_epoch, cohort_index,
+       strftime(cohort_month, '%b %Y') AS cohort_label, retention_pct
+FROM rates
+"""
+
 MONTHLY_ACTIVE_CUSTOMERS_SQL = """
 WITH act AS (
   SELECT customer_id, CAST(date_trunc('month', invoice_ts) AS DATE) AS month, count(*) AS lines

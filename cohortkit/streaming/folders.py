@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -20,6 +20,17 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "cohortkit", f"{name}-{uuid.uuid4().hex}")
 
 
+def stored(df: DataFrame, name: str, output: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to the new folder ``output`` and read it back.
+
+    Without ``output`` the table goes to a new shared folder named after the
+    job. A folder that already exists is never overwritten.
+    """
+    path = output or shared_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (possibly remote) file system."""
     jvm = spark.sparkContext._jvm

@@ -14,6 +14,7 @@ CASES = [
     (P.retention_count_matrix, P.RETENTION_COUNT_MATRIX_SQL),
     (P.retention_heatmap, P.RETENTION_HEATMAP_SQL),
     (P.retention_curves, P.RETENTION_CURVES_SQL),
+    (P.retention_long, P.RETENTION_LONG_SQL),
     (P.monthly_active_customers, P.MONTHLY_ACTIVE_CUSTOMERS_SQL),
     (P.cohort_spend, P.COHORT_SPEND_SQL),
 ]

@@ -1,20 +1,14 @@
 """Exact equal-count buckets (SQL ``ntile``) without a single-partition window.
 
 ``ntile(k) OVER (ORDER BY metric, key)`` over a whole table makes Spark
-move every row into one partition. Here the rank is computed in parallel:
-
-1. Count the non-null values of every metric per group (one job; the
-   number of groups, such as snapshot months, is small).
-2. If there are more rows than ``rows_per_range``, sample the table once and
-   cut the sorted sample of composite keys ``(group, metric, key)`` into
-   ranges. The boundaries are frozen as literals, so every later pass sees
-   the same ranges. The unique key inside the composite spreads heavy ties
-   in the metric, so a value held by a third of all rows is still split
-   evenly across ranges.
-3. Count rows per (group, range) (one small job), turn the counts into
-   offsets, broadcast them, and add ``row_number()`` within each range.
-
-Boundaries only affect balance; the rank, and so the bucket, is exact.
+move every row into one partition. Here all metrics are ranked in parallel:
+
+1. Every row appears once per metric. The rows are partitioned by range of
+   ``(group, metric, value, key)`` and sorted within each partition. The unique
+   key splits a value that a third of all rows share over several partitions.
+2. The rows are written once with their partition and their position in it.
+3. The number of rows in earlier partitions, added to the position, is the rank.
+
 Ties in the metric are broken by the key ascending with a null key last.
 """
 
@@ -23,17 +17,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cohortkit.functions.scores import ntile_of_rank
-
-# Sample keys drawn per range when cutting boundaries.
-SAMPLE_PER_RANGE = 64
-MAX_RANGES = 4096
-# Rows with a null metric are spread over this many dummy ranges.
-NULL_SPREAD = 64
+from cohortkit.operators.common import materialize
 
 
 @dataclass(frozen=True)
@@ -45,45 +33,8 @@ class BucketSpec:
     descending: bool = False
 
 
-def _sort_value(spec: BucketSpec) -> Column:
-    c = F.col(spec.metric)
-    return -c if spec.descending else c
-
-
-def _composite(group: Sequence[str], value: Column, key: Column) -> Column:
-    fields = [F.col(g).alias(f"g{i}") for i, g in enumerate(group)]
-    fields += [
-        value.alias("v"),
-        key.isNull().alias("kn"),
-        F.coalesce(key, F.lit(0).cast("bigint")).alias("k"),
-    ]
-    return F.struct(*fields)
-
-
-def _literal_key(values: tuple, types: Sequence[T.DataType]) -> Column:
-    names = [f"g{i}" for i in range(len(types) - 3)] + ["v", "kn", "k"]
-    return F.struct(*[F.lit(v).cast(t).alias(n) for v, t, n in zip(values, types, names)])
-
-
-def _boundaries(keys: list[tuple], ranges: int) -> list[tuple]:
-    keys = sorted(keys, key=lambda t: tuple((x is None, x) for x in t))
-    cuts: list[tuple] = []
-    if ranges <= 1 or not keys:
-        return cuts
-    for i in range(1, ranges):
-        b = keys[min(len(keys) - 1, (i * len(keys)) // ranges)]
-        if not cuts or b != cuts[-1]:
-            cuts.append(b)
-    return cuts
-
-
 def exact_ranks(
-    df: DataFrame,
-    specs: Sequence[BucketSpec],
-    key: str = "customer_id",
-    group_by: Sequence[str] = (),
-    rows_per_range: int = 2_000_000,
-    seed: int = 17,
+    df: DataFrame, specs: Sequence[BucketSpec], key: str = "customer_id", group_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``{out}_rank`` (1-based) and ``{out}_n`` for every spec: the row's
     position in ``(metric [desc], key asc nulls last)`` order among the rows
@@ -91,120 +42,41 @@ def exact_ranks(
 
     A null metric gets a null rank. ``key`` must be a unique integer column
     within a group (null allowed once); group columns must not be null.
-    ``df`` is scanned several times; pass a materialised table.
     """
-    spark = df.sparkSession
-    group = list(group_by)
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    keycol = F.col(key)
-
-    totals = df.agg(*[F.count(F.col(s.metric)).alias(s.out) for s in specs]).first()
-    ranges = {s.out: max(1, min(MAX_RANGES, -(-int(totals[s.out]) // rows_per_range))) for s in specs}
-
-    bounds: dict[str, list[tuple]] = {s.out: [] for s in specs}
-    big = [s for s in specs if ranges[s.out] > 1]
-    if big:
-        total = df.count()
-        want = SAMPLE_PER_RANGE * max(ranges[s.out] for s in big)
-        fraction = min(1.0, 2.0 * want / max(total, 1))
-        # The sample only places range boundaries, so its size is capped.
-        sample = (
-            df.sample(fraction=fraction, seed=seed)
-            .select(*group, key, *[s.metric for s in big])
-            .limit(4 * want)
-            .collect()
-        )
-        for s in big:
-            pts = []
-            for r in sample:
-                v = r[s.metric]
-                if v is None:
-                    continue
-                k = r[key]
-                pts.append(
-                    tuple(r[g] for g in group) + ((-v if s.descending else v), k is None, 0 if k is None else k)
-                )
-            bounds[s.out] = _boundaries(pts, ranges[s.out])
-
-    out = df
-    rcols = {s.out: f"__range_{s.out}" for s in specs}
-    for s in specs:
-        comp = _composite(group, _sort_value(s), keycol)
-        ktypes = [fields[g] for g in group] + [fields[s.metric], T.BooleanType(), T.LongType()]
-        if bounds[s.out]:
-            arr = F.array(*[_literal_key(b, ktypes) for b in bounds[s.out]])
-            rng = F.size(F.filter(arr, lambda b: b <= comp))
-        else:
-            rng = F.lit(0)
-        spread = -1 - F.pmod(F.xxhash64(keycol), F.lit(NULL_SPREAD))
-        out = out.withColumn(
-            rcols[s.out], F.when(F.col(s.metric).isNotNull(), rng).otherwise(spread).cast("bigint")
-        )
+    line = [*group_by, "__metric"]
+    order = [F.col(c).asc() for c in line]
+    known = F.lit(False)
+    for i, s in enumerate(specs):
+        value = F.when(F.col("__metric") == i, F.col(s.metric))
+        order.append(value.desc_nulls_last() if s.descending else value.asc_nulls_last())
+        known = known | value.isNotNull()
+    order.append(F.col(key).asc_nulls_last())
+    placed = materialize(
+        df.withColumn("__metric", F.explode(F.array(*[F.lit(i) for i in range(len(specs))])))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("__part", F.spark_partition_id())
+        .withColumn("__row", F.monotonically_increasing_id())
+    )
 
-    if not big and not group:
-        # One range per metric: offsets are 0 and the counts are known.
-        for s in specs:
-            rc = rcols[s.out]
-            w = Window.partitionBy(rc).orderBy(_sort_value(s).asc(), keycol.asc_nulls_last())
-            out = (
-                out.withColumn(f"{s.out}_rank", F.when(F.col(s.metric).isNotNull(), F.row_number().over(w)).cast("bigint"))
-                .withColumn(f"{s.out}_n", F.lit(int(totals[s.out])).cast("bigint"))
-                .drop(rc)
-            )
-        return out
-
-    # Rows per (metric, group, range): groups x ranges rows at most.
-    cells = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(s.out).alias("m"), F.col(rcols[s.out]).alias("r"), F.col(s.metric).isNotNull().alias("ok"))
-                for s in specs
-            ]
-        )
-    ).alias("x")
-    per_range = (
-        out.select(*group, cells)
-        .where(F.col("x.ok"))
-        .groupBy(*group, F.col("x.m").alias("m"), F.col("x.r").alias("r"))
-        .count()
-        .collect()
+    parts = placed.groupBy(*line, "__part").agg(
+        F.min("__row").alias("first"), F.count(F.lit(1)).alias("rows"), F.count(F.when(known, 1)).alias("known")
     )
-    offsets: dict[tuple, list] = {}
-    for row in per_range:
-        gk = tuple(row[g] for g in group)
-        offsets.setdefault((row["m"],) + gk, []).append((row["r"], row["count"]))
-    rows = []
-    for (m, *gk), parts in offsets.items():
-        n_group = sum(c for _, c in parts)
-        acc = 0
-        for r, c in sorted(parts):
-            rows.append((m, *gk, r, acc, n_group))
-            acc += c
-    schema = T.StructType(
-        [T.StructField("__m", T.StringType())]
-        + [T.StructField(g, fields[g]) for g in group]
-        + [
-            T.StructField("__r", T.LongType()),
-            T.StructField("__offset", T.LongType()),
-            T.StructField("__n", T.LongType()),
-        ]
+    whole = Window.partitionBy(*line)
+    before = F.sum("rows").over(whole.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = parts.select(
+        *line,
+        "__part",
+        (F.coalesce(before, F.lit(0)) - F.col("first") + 1).alias("__shift"),
+        F.sum("known").over(whole).alias("__n"),
     )
-    offset_table = spark.createDataFrame(rows, schema)
-
-    for s in specs:
-        rc = rcols[s.out]
-        w = Window.partitionBy(*group, rc).orderBy(_sort_value(s).asc(), keycol.asc_nulls_last())
-        offs = F.broadcast(
-            offset_table.where(F.col("__m") == s.out).drop("__m").withColumnRenamed("__r", rc)
-        )
-        out = (
-            out.withColumn("__local", F.row_number().over(w))
-            .join(offs, [*group, rc], "left")
-            .withColumn(f"{s.out}_rank", F.when(F.col(s.metric).isNotNull(), F.col("__offset") + F.col("__local")))
-            .withColumn(f"{s.out}_n", F.col("__n"))
-            .drop("__local", "__offset", "__n", rc)
-        )
-    return out
+    ranks = []
+    for i, s in enumerate(specs):
+        this = F.col("__metric") == i
+        rank = F.when(this & F.col(s.metric).isNotNull(), F.col("__row") + F.col("__shift"))
+        ranks += [F.max(rank).alias(f"{s.out}_rank"), F.max(F.when(this, F.col("__n"))).alias(f"{s.out}_n")]
+    # Sorted rows change group, metric or partition at most once per group, metric and partition: a small table.
+    return placed.join(F.broadcast(starts), [*line, "__part"]).groupBy(*df.columns).agg(*ranks)
 
 
 def quantile_buckets(
@@ -213,14 +85,12 @@ def quantile_buckets(
     key: str = "customer_id",
     buckets: int = 4,
     group_by: Sequence[str] = (),
-    rows_per_range: int = 2_000_000,
-    seed: int = 17,
 ) -> DataFrame:
     """Add one bucket column per spec: ``ntile(buckets)`` over
     ``(metric [desc], key asc nulls last)`` among the rows of each group
     whose metric is not null; a null metric gets a null bucket.
     """
-    ranked = exact_ranks(df, specs, key=key, group_by=group_by, rows_per_range=rows_per_range, seed=seed)
+    ranked = exact_ranks(df, specs, key=key, group_by=group_by)
     for s in specs:
         rank, n = F.col(f"{s.out}_rank"), F.col(f"{s.out}_n")
         ranked = ranked.withColumn(s.out, F.when(rank.isNotNull(), ntile_of_rank(rank, n, buckets))).drop(

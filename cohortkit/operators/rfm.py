@@ -101,13 +101,12 @@ DATE_COLUMNS = ("first_date", "last_date", "snapshot_date")
 def rfm_metrics(
     tx: DataFrame,
     as_of: datetime.date | None = None,
-    rows_per_range: int = 2_000_000,
     specs=RFM_SPECS,
     keep_dates: bool = False,
 ) -> DataFrame:
     """Customer metrics with their quartiles, ranked over all customers."""
     metrics = metrics_table(tx, as_of, keep_dates)
-    ranked = quantile_buckets(metrics, specs, key="customer_id", rows_per_range=rows_per_range)
+    ranked = quantile_buckets(metrics, specs, key="customer_id")
     dates = DATE_COLUMNS if keep_dates else ()
     return ranked.select("customer_id", *METRICS, *[s.out for s in specs], *dates)
 
@@ -124,7 +123,6 @@ def rfm_table(
     tx: DataFrame,
     as_of: datetime.date | None = None,
     drop_anonymous: bool = False,
-    rows_per_range: int = 2_000_000,
     keep_dates: bool = False,
 ) -> DataFrame:
     """The scored customer table: metrics, quartiles, code, score and tier.
@@ -133,7 +131,7 @@ def rfm_table(
     """
     if drop_anonymous:
         tx = tx.where(F.col("customer_id").isNotNull())
-    scored = with_scores(rfm_metrics(tx, as_of, rows_per_range, keep_dates=keep_dates))
+    scored = with_scores(rfm_metrics(tx, as_of, keep_dates=keep_dates))
     return scored.select(*SCORE_COLUMNS, *(DATE_COLUMNS if keep_dates else ()))
 
 

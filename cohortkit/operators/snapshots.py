@@ -72,10 +72,10 @@ def monthly_metrics(tx: DataFrame) -> DataFrame:
     )
 
 
-def rfm_monthly_snapshots(tx: DataFrame, rows_per_range: int = 2_000_000) -> DataFrame:
+def rfm_monthly_snapshots(tx: DataFrame) -> DataFrame:
     """Scores and tiers of every customer as of every month end."""
     metrics = materialize(monthly_metrics(tx))
-    ranked = quantile_buckets(metrics, RFM_SPECS, group_by=("as_of",), rows_per_range=rows_per_range)
+    ranked = quantile_buckets(metrics, RFM_SPECS, group_by=("as_of",))
     q = [F.col(c) for c in QUARTILES]
     return ranked.withColumn("score", rfm_score(*q)).withColumn("tier", tier_of_score(F.col("score"))).select(
         *SNAPSHOT_COLUMNS

@@ -20,11 +20,22 @@ def _rows(n, seed=3):
     return rows
 
 
-@pytest.mark.parametrize("rows_per_range", [7, 50, 10**9])
-def test_distributed_buckets_equal_sql_ntile(spark, rows_per_range):
+@pytest.fixture(params=[1, 18, 130])
+def ranges(spark, request):
+    """Rank over this many partitions, however few rows each one gets."""
+    forced = {"spark.sql.shuffle.partitions": str(request.param), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in forced}
+    for name, value in forced.items():
+        spark.conf.set(name, value)
+    yield request.param
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_distributed_buckets_equal_sql_ntile(spark, ranges):
     df = spark.createDataFrame(_rows(900), "customer_id bigint, f bigint, s double, g string")
     specs = [BucketSpec("f", "fq"), BucketSpec("s", "sq", descending=True)]
-    got = quantile_buckets(df, specs, rows_per_range=rows_per_range)
+    got = quantile_buckets(df, specs)
     df.createOrReplaceTempView("ranked_input")
     exp = spark.sql("""
         SELECT customer_id,
@@ -37,9 +48,9 @@ def test_distributed_buckets_equal_sql_ntile(spark, rows_per_range):
     assert a == b
 
 
-def test_grouped_buckets_equal_partitioned_ntile(spark):
+def test_grouped_buckets_equal_partitioned_ntile(spark, ranges):
     df = spark.createDataFrame(_rows(600, seed=5), "customer_id bigint, f bigint, s double, g string")
-    got = quantile_buckets(df, [BucketSpec("f", "fq")], group_by=["g"], rows_per_range=11)
+    got = quantile_buckets(df, [BucketSpec("f", "fq")], group_by=["g"])
     w = Window.partitionBy("g").orderBy("f", F.col("customer_id").asc_nulls_last())
     exp = df.withColumn("fq", F.ntile(4).over(w))
     a = sorted(tuple(r) for r in got.select("g", "customer_id", "fq").fillna(-1, ["customer_id"]).collect())

@@ -151,6 +151,23 @@ def fullest(sizes: np.ndarray, numbers: np.ndarray, room: int) -> list[int]:
     return [int(left[i]) for i in best]
 
 
+def filling(sizes: np.ndarray, numbers: np.ndarray, room: int) -> list[int]:
+    """Indexes of available sizes that fill ``room`` until none fits in what is left of it.
+
+    The largest go first as long as any three fit; then ``fullest`` closes the gap.
+    """
+    numbers, chosen = numbers.copy(), []
+    while len(left := np.flatnonzero((numbers > 0) & (sizes <= room))):
+        last = left[-3:]
+        largest = np.repeat(sizes[last], np.minimum(numbers[last], 3))[-3:]
+        found = [int(left[-1])] if largest.sum() < room else fullest(sizes, numbers, room)
+        for i in found:
+            numbers[i] -= 1
+            room -= int(sizes[i])
+        chosen += found
+    return chosen
+
+
 def packing_plan(counts: dict[int, int], capacity: int, groups: int = GROUPS) -> list[Run]:
     """Places for ``counts[length]`` pieces of each length, in as few sequences as the scheme finds."""
     limit = int(capacity * SMALL)
@@ -162,7 +179,7 @@ def packing_plan(counts: dict[int, int], capacity: int, groups: int = GROUPS) ->
     for top in range(len(sizes) - 1, -1, -1):
         while number[top]:
             number[top] -= 1
-            chosen = [top, *fullest(size, number, capacity - sizes[top])]
+            chosen = [top, *filling(size, number, capacity - sizes[top])]
             number[top] += 1
             uses = min(int(number[i]) // chosen.count(i) for i in chosen)
             for i in chosen:

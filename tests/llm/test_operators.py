@@ -292,6 +292,20 @@ def test_packing_plan_is_close_to_the_bound(groups):
     assert used <= sum(n * c for n, c in counts.items()) / 1024 * (1.08 if groups == 20 else 1.002) + 1
 
 
+def test_short_pieces_fill_their_sequences():
+    dice = random.Random(5)
+    assert max(run.sequence + run.count for run in packing.packing_plan({100: 1000}, 1024)) == 100
+    counts = Counter(dice.randrange(65, 256) for _ in range(20_000))
+    ends, placed = Counter(), Counter()
+    for run in packing.packing_plan(dict(counts), 1024):
+        placed[run.length] += run.count
+        for sequence in range(run.sequence, run.sequence + run.count):
+            assert ends[sequence] == run.offset
+            ends[sequence] += run.length
+    assert placed == counts and max(ends.values()) <= 1024
+    assert len(ends) <= sum(n * c for n, c in counts.items()) / 1024 * 1.002 + 1
+
+
 def arc(version, records):
     """A small ARC file, made up for these tests."""
     head = f"{version} 0 Test\nfields\n\n".encode()

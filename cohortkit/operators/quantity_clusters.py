@@ -61,15 +61,14 @@ def _step(values: DataFrame, active: DataFrame, tol: float) -> DataFrame:
 def customer_quantity_clusters(
     invoices: DataFrame,
     max_k: int = 3,
-    max_iter: int = 50,
     min_gain: float = 0.5,
     more_than: int = 5,
     tol: float = 1e-9,
 ) -> DataFrame:
     """One row per repeat customer and chosen cluster: k, cluster, size, centre, WSS.
 
-    Lloyd passes repeat until no customer's centres move (or ``max_iter``
-    passes); each pass is one join and two aggregations over all fits.
+    Lloyd passes repeat until no customer's centres move; each pass is one
+    join and two aggregations over all fits.
     """
     rows = repeat_customers(invoices.where(F.col("customer_id").isNotNull()), more_than)
     values = materialize(
@@ -99,11 +98,11 @@ def customer_quantity_clusters(
         .select("customer_id", "c.k", "c.centres")
     )
     centres = materialize(centres)
-    for _ in range(max_iter):
+    moving = True
+    while moving:
         stepped = materialize(_step(values, centres, tol))
         centres = stepped.drop("moved")
-        if stepped.where(F.col("moved")).isEmpty():
-            break
+        moving = not stepped.where(F.col("moved")).isEmpty()
     final = _assign(values, centres)
     clusters = final.groupBy("customer_id", "k", "cluster").agg(
         F.sum("w").cast("bigint").alias("size"),

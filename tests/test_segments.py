@@ -273,3 +273,13 @@ def test_quantity_groups_match_exhaustive_split(spark):
     # Otherwise (the hot customer 4) the fit is a local optimum of Lloyd.
     for c in got:
         _assert_lloyd_fixed_point([q for cid, q in INVOICES if cid == c], got[c])
+
+
+def test_quantity_groups_of_a_slow_fit_are_final(spark):
+    # The boundary between both groups passes one of the 60 middle quantities at a time.
+    middle = [503_171 + 3_219 * i + 27 * i * i // 5 for i in range(60)]
+    values = [*range(47)] * 3 + middle + [1_000_000 + i for i in range(47)] + [1_500_000] * 50
+    df = spark.createDataFrame([(1, q) for q in values], "customer_id bigint, quantity bigint")
+    got = sorted(tuple(r)[1:] for r in customer_quantity_clusters(df, max_k=2).collect())
+    assert len(got) == 2
+    _assert_lloyd_fixed_point(values, got)

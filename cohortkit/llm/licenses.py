@@ -5,7 +5,8 @@ template. How rare these words are in the whole corpus tells which of them are
 worth looking up: a document without any template's rarest word is done. For
 the others, the places of words are intersected with their places in the
 templates: words that agree on where a template would begin form a match, and
-it counts if the template's key phrase stands there word for word.
+it counts if the template's key phrase stands there word for word. How much of
+the rest agrees only decides the score.
 """
 
 from __future__ import annotations
@@ -24,8 +25,6 @@ from cohortkit.llm.tables import saved
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Words of each template that are indexed, the rarest first, besides those of its key phrase.
 INDEXED = 6
-#: Share of the indexed words' weight that must agree on a place.
-AGREED = 0.5
 
 
 class Template(NamedTuple):
@@ -121,7 +120,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str], notices: tuple[Templ
         .groupBy("row", "template", (F.col("place") - F.col("at")).alias("start"))
         .agg(F.sum("weight").alias("weight"), F.count_if("in_key").alias("in_key"))
         .join(F.broadcast(names), "template")
-        .where((F.col("in_key") == F.col("key_words")) & (F.col("weight") >= AGREED))
+        .where(F.col("in_key") == F.col("key_words"))
     )
     labels = matches.groupBy("row").agg(
         F.count_if("phrase").alias("n_phrases"),

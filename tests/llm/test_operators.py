@@ -253,6 +253,13 @@ def test_licences(spark):
     assert licenses.scan_licenses(empty(spark), phrases).count() == 0
 
 
+def test_common_licences_keep_their_labels(spark):
+    texts = ["MIT License"] * 20 + ["released under the"] * 3 + ["under the"] * 15 + ["the"] * 18 + ["other"] * 4
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), DOCS), {}).collect()
+    assert {row.doc_id for row in found if row.labels == ["mit"]} == set(range(20))
+    assert all(0 < row.score < 0.5 if row.labels else row.score == 0 for row in found)
+
+
 def test_packing_keeps_every_token(spark, corpus, docs):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")

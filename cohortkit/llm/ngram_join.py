@@ -167,11 +167,12 @@ def possible_pairs(joined: DataFrame, percent: int, near: bool) -> DataFrame:
     return pairs.where(fits).select("a", "b")
 
 
-def compared(pairs: DataFrame, docs: DataFrame, size: int, counts: np.ndarray) -> DataFrame:
+def compared(pairs: DataFrame, docs: DataFrame, size: int, percent: int, counts: np.ndarray) -> DataFrame:
     """For each pair (a, b): both sizes, the overlap and ``differs``, the n-grams that only one of them has.
 
     Texts are shuffled, as they take less room than their n-grams. Pairs that
-    surely have a similarity below one third are left out.
+    surely have a similarity below both one third and ``percent`` hundredths
+    are left out.
     """
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
@@ -194,7 +195,8 @@ def compared(pairs: DataFrame, docs: DataFrame, size: int, counts: np.ndarray) -
                 cut = len(left) // 2
                 other = np.searchsorted(right, left[cut])
                 most = min(cut, other) + min(len(left) - cut, len(right) - other)
-                if 3 * most < len(left) + len(right) - most:
+                union = len(left) + len(right) - most
+                if 3 * most < union and 100 * most < percent * union:
                     continue
                 common = len(np.intersect1d(left, right, assume_unique=True))
                 # Far from its pivot, a document is better off on its own.
@@ -310,7 +312,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         *(F.col(f"pivot.{name}").alias(f"{name}_b") for name in columns),
     )
     pairs = saved(possible_pairs(star.where(F.col("a") != F.col("b")), percent, near=True), "pivot-pairs")
-    found = saved(compared(pairs, docs, size, counts), "pivot-comparisons")
+    found = saved(compared(pairs, docs, size, percent, counts), "pivot-comparisons")
     links = found.where(similar(percent)).select("a", "b")
     labels = saved(components(links), "pivot-components")
     release_shuffles(spark)
@@ -365,7 +367,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
     crossing = crossing.withColumnsRenamed({"doc_a": "a", "doc_b": "b"})
     pairs = saved(possible_pairs(crossing, percent, near=False), "crossing-pairs")
-    found = saved(compared(pairs, docs, size, counts).where(similar(percent)).select("a", "b"), "crossing-links")
+    found = saved(compared(pairs, docs, size, percent, counts).where(similar(percent)).select("a", "b"), "crossing-links")
     labels = saved(components(links.union(found)), "components").withColumnRenamed("node", "doc")
     release_shuffles(spark)
     groups = heads.select("h1", "h2", "n", "doc").join(labels, "doc", "left")

@@ -163,6 +163,15 @@ def test_similar_documents(spark, corpus, docs, size, percent):
     assert {i: tuple(row)[1:] for i, row in found.items()} == {i: (len(sets[i]), top(i)) for i in sets}
 
 
+def test_similar_documents_of_unequal_length(spark):
+    # 32 of 100 three-word sequences are shared.
+    long = [f"w{i}" for i in range(102)]
+    docs = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(long[:34]))], DOCS)
+    for percent, component in ((30, 1), (33, 2)):
+        found = by_id(ngram_join.near_duplicates(docs, size=3, percent=percent))
+        assert (found[1].component_id, found[2].component_id) == (1, component)
+
+
 def test_similar_documents_of_no_rows(spark):
     assert ngram_join.near_duplicates(empty(spark)).count() == 0
 

@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import decontaminate, exact_dedup, licenses, line_dedup, ngram_join, packing, quality, substrings, url_filter
+from cohortkit.llm import (
+    decontaminate,
+    exact_dedup,
+    fingerprints,
+    lexical_search,
+    licenses,
+    line_dedup,
+    ngram_join,
+    packing,
+    quality,
+    repetitions,
+    substrings,
+    url_filter,
+)
 
 #: Hosts and paths to take or to leave out.
 URL_RULES = (
@@ -109,3 +122,45 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies: nine tenths of all 3-word shingles in common, or a chain of such."""
     found = ngram_join.near_duplicates(table(spark, folder, "documents"), size=3, percent=90)
     return found.select("doc_id", F.col("n_ngrams").alias("n_shingles"), "component_id")
+
+
+def item_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each test item best."""
+    return lexical_search.best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), limit=10)
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the run with most periods, and digests of all runs and of the text without them."""
+    found = repetitions.collapse_runs(docs.select("doc_id", "text"))
+    most = F.reduce(
+        "runs", F.element_at("runs", 1), lambda best, run: F.when(run.length * best.period > best.length * run.period, run).otherwise(best)
+    )
+    found = found.select("doc_id", "text", "runs", F.when(F.size("runs") > 0, most).alias("most"))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def edit_likeness(texts: DataFrame) -> DataFrame:
+    """Fingerprints of each text and of its ``edited`` version, and how alike the text is to that and to ``next_text``."""
+    names = {"text": "fingerprint", "edited": "edited_fingerprint", "next_text": "next_fingerprint"}
+    held = texts.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), *names
+    )
+    return fingerprints.add_fingerprints(held, names).select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        "fingerprint",
+        "edited_fingerprint",
+        fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"),
+    )

@@ -70,13 +70,15 @@ def texts(column: pa.Array) -> Texts:
     return Texts(whole[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """Runs of rows with about ``SLICE_BYTES`` of text each, and at least one row."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """Runs of rows with about ``size`` bytes of text each, and at least one row."""
     for batch in batches:
         found = texts(batch.column(column))
         row = 0
         while row < batch.num_rows:
-            end = np.searchsorted(found.offsets, found.offsets[row] + SLICE_BYTES, "right") - 1
+            end = np.searchsorted(found.offsets, found.offsets[row] + size, "right") - 1
             end = min(max(int(end), row + 1), batch.num_rows)
             offsets = found.offsets[row : end + 1]
             yield batch.slice(row, end - row), Texts(found.data[offsets[0] : offsets[-1]], offsets - offsets[0])

@@ -27,7 +27,7 @@ from cohortkit.llm.tables import saved
 from cohortkit.llm.words import SYMBOL_BYTES, owners, slices, spans, words
 
 #: Words of the documents that share a treap; a longer document has one of its own.
-RANGE_WORDS = 1 << 22
+RANGE_WORDS = 1 << 20
 #: Terms of the items that are searched for at once.
 BLOCK_TERMS = 1 << 18
 #: Ranges of documents that are halved at once.
@@ -66,7 +66,7 @@ INDEX = (
 
 #: For the children of a cell, as bits, and one child: how many come before it, or -1 if it is empty.
 BEFORE = np.array([[(bits & ((1 << c) - 1)).bit_count() if bits >> c & 1 else -1 for c in range(4)] for bits in range(16)])
-CHILDREN = np.array([bits.bit_count() for bits in range(16)])
+CHILDREN = np.array([bits.bit_count() for bits in range(16)], np.uint8)
 
 
 class Corpus(NamedTuple):
@@ -187,6 +187,13 @@ def item_terms(items: DataFrame) -> DataFrame:
     return items.mapInArrow(scan, f"item_id {kind}, term long").distinct()
 
 
+def plain(value: pa.Scalar) -> object:
+    """A value of an index row, without a copy of lists and bytes."""
+    if isinstance(value, pa.ListScalar):
+        return value.values.to_numpy()
+    return value.as_buffer() if isinstance(value, pa.BinaryScalar) else value.as_py()
+
+
 class Treap:
     """A treap that is searched."""
 
@@ -195,9 +202,11 @@ class Treap:
         self.norms = corpus.norms(np.asarray(row["lengths"]))
         self.height = row["height"]
         self.children = np.frombuffer(row["children"], np.uint8)
-        self.peaks = np.frombuffer(row["peaks"], np.uint8).astype(np.int64) * STEP
+        self.peaks = np.frombuffer(row["peaks"], np.uint8)
         # Cells are numbered level by level, so the children of all cells before one come before its own.
-        self.first = 1 + np.concatenate([[0], np.cumsum(CHILDREN[self.children])])
+        self.first = np.ones(len(self.children), np.uint32)
+        np.cumsum(CHILDREN[self.children[:-1]], out=self.first[1:], dtype=np.uint32)
+        self.first[1:] += 1
 
     def rows_of(self, terms: np.ndarray) -> np.ndarray:
         """The row of each term, or -1."""
@@ -208,7 +217,7 @@ class Treap:
         """The ``limit`` best (-score, doc_id) among ``best`` and the documents here."""
         level, column = np.zeros(1, np.int64), np.zeros(1, np.int64)
         cells = np.zeros((1, len(rows)), np.int64)
-        most = np.full(1, weights.sum() * self.peaks[0])
+        most = np.full(1, weights.sum() * int(self.peaks[0]) * STEP)
         while len(most):
             least = -best[-1][0] if len(best) == limit else 1
             ahead = np.flatnonzero(most >= least)
@@ -231,7 +240,7 @@ class Treap:
                 good = scores >= least
                 best = sorted(best + list(zip((-scores[good]).tolist(), self.docs[place[last][good]].tolist(), strict=True)))[:limit]
                 found = found[~last]
-                possible = np.where(found >= 0, self.peaks[np.maximum(found, 0)], 0) @ weights
+                possible = np.where(found >= 0, self.peaks[np.maximum(found, 0)], 0) @ (weights * STEP)
                 queue.append((depth[~last], place[~last], found, possible))
             level, column, cells, most = (np.concatenate(x) for x in zip(*queue, strict=True))
         return best
@@ -273,8 +282,7 @@ def search_block(index: DataFrame, corpus: Corpus, block: DataFrame, limit: int)
         best: list[list[tuple[int, int]]] = [[] for _ in names]
         for batch in batches:
             for i in range(batch.num_rows):
-                row = {x: batch.column(x)[i] for x in batch.schema.names}
-                treap = Treap({k: v.values.to_numpy() if isinstance(v, pa.ListScalar) else v.as_py() for k, v in row.items()}, corpus)
+                treap = Treap({name: plain(batch.column(name)[i]) for name in batch.schema.names}, corpus)
                 rows = treap.rows_of(terms)
                 for k, own in enumerate(asked):
                     own = own[rows[own] >= 0]

@@ -28,43 +28,62 @@ from cohortkit.llm.components import components
 from cohortkit.llm.tables import release_shuffles, saved
 from cohortkit.llm.words import SPACE_BYTES, Texts, Words, mixed, ngrams, slices, texts, words
 
-#: Classes that words are counted in, to tell rare from common ones.
-CLASSES = 1 << 16
+#: Counters of n-grams, which share them by hash: 4 MB in each task, whatever the number of documents.
+COUNTERS = 1 << 22
+#: Counters that are added up together.
+CHUNK = 1 << 14
 #: Documents of one pivot that a task compares with each other, or with as many others.
 CLUSTER = 1024
 #: Bits that tell which documents to compare in full: 4 MB, enough for tens of millions of them.
 MARKS = 1 << 25
 
 
-def word_classes(hashes: np.ndarray) -> np.ndarray:
-    """The class of each word."""
-    return (hashes >> np.uint64(48)).astype(np.int64)
+def counters(hashes: np.ndarray) -> np.ndarray:
+    """The counter of each n-gram."""
+    return (hashes >> np.uint64(42)).astype(np.int64)
 
 
-def class_counts(docs: DataFrame) -> np.ndarray:
-    """How often words of each class occur in all documents."""
+def ngram_levels(docs: DataFrame, size: int) -> np.ndarray:
+    """How common the n-grams of each counter are in all documents, from 0 to 255.
+
+    A counter holds the frequency of a common n-gram and those of many rare
+    ones. What it has beyond the average tells common n-grams from rare ones,
+    measured in the usual deviation from that average. Counts only decide about
+    an order, so a task may stop counting an n-gram at 255.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES, np.int64)
+        total = np.zeros(COUNTERS, np.int32)
         for _, data in slices(batches):
-            total += np.bincount(word_classes(words(data, SPACE_BYTES, lower=True).hashes), minlength=CLASSES)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["class", "times"])
-
-    rows = docs.select("text").mapInArrow(count, "class long, times long").groupBy("class").agg(F.sum("times").alias("times"))
-    counts = np.zeros(CLASSES, np.int64)
-    for row in rows.collect():  # one row per class at most
-        counts[row["class"]] = row.times
-    return counts
+            np.add.at(total, counters(ngrams(words(data, SPACE_BYTES, lower=True).hashes, size)), 1)
+        parts = np.minimum(total, 255).astype(np.uint8).reshape(-1, CHUNK)
+        used = np.flatnonzero(parts.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([parts[i].tobytes() for i in used], pa.binary())], ["chunk", "counts"])
 
-
-def ngram_keys(found: Words, size: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for chunk, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts"), strict=True):
+                sums.setdefault(chunk, np.zeros(CHUNK, np.int64))
+                sums[chunk] += np.frombuffer(counts.as_buffer(), np.uint8)
+        columns = [pa.array(list(sums), pa.int64()), pa.array([x.tobytes() for x in sums.values()], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["chunk", "counts"])
+
+    schema = "chunk long, counts binary"
+    counts = np.zeros((COUNTERS // CHUNK, CHUNK), np.int64)
+    for row in docs.select("text").mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema).collect():
+        counts[row.chunk] = np.frombuffer(row["counts"], np.int64)  # one row per chunk
+    usual = counts.mean()
+    beyond = np.maximum(counts.ravel() - usual, 0) / np.sqrt(max(usual, 1))
+    return np.minimum(12 * np.log2(1 + beyond), 255).astype(np.uint8)
+
+
+def ngram_keys(found: Words, size: int, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A key for every n-gram of several documents, and where those of each begin.
 
-    Keys are equal where the n-grams are, and sort from rare words to common
+    Keys are equal where the n-grams are, and sort from rare n-grams to common
     ones. A document with fewer words is one n-gram.
     """
-    weight = np.log2(counts + 1.0)[word_classes(found.hashes)]
     lengths = np.diff(found.first)
     number = np.where(lengths >= size, lengths - size + 1, np.minimum(lengths, 1))
     first = np.concatenate([[0], np.cumsum(number)])
@@ -72,9 +91,8 @@ def ngram_keys(found: Words, size: int, counts: np.ndarray) -> tuple[np.ndarray,
     keys = np.zeros(len(start), np.uint64)
     full = np.repeat(lengths >= size, number)
     if full.any():
-        sums = sum(weight[k : len(weight) - size + 1 + k] for k in range(size)) / size
-        common = np.minimum(sums * 12, 511).astype(np.uint64) << np.uint64(54)
-        keys[full] = (common | (ngrams(found.hashes, size) >> np.uint64(10)))[start[full]]
+        hashes = ngrams(found.hashes, size)[start[full]]
+        keys[full] = levels[counters(hashes)].astype(np.uint64) << np.uint64(54) | hashes >> np.uint64(10)
     for i in np.flatnonzero(~full):
         doc = np.searchsorted(first, i, "right") - 1
         own = found.hashes[found.first[doc] : found.first[doc + 1]]
@@ -87,9 +105,9 @@ def needed(size: Column | int, other: Column | int, percent: int) -> Column | in
     return percent * (size + other)
 
 
-def document_sets(docs: DataFrame, size: int, percent: int, counts: np.ndarray) -> DataFrame:
+def document_sets(docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
     """Of each document: ``n`` (n-grams), ``h1`` and ``h2`` (hashes of the set), ``prefix`` (its rarest n-grams)."""
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
+    shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data in slices(batches):
@@ -167,14 +185,14 @@ def possible_pairs(joined: DataFrame, percent: int, near: bool) -> DataFrame:
     return pairs.where(fits).select("a", "b")
 
 
-def compared(pairs: DataFrame, docs: DataFrame, size: int, percent: int, counts: np.ndarray) -> DataFrame:
+def compared(pairs: DataFrame, docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
     """For each pair (a, b): both sizes, the overlap and ``differs``, the n-grams that only one of them has.
 
     Texts are shuffled, as they take less room than their n-grams. Pairs that
     surely have a similarity below both one third and ``percent`` hundredths
     are left out.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
+    shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def sets(data: Texts) -> list[np.ndarray]:
         keys, first = ngram_keys(words(data, SPACE_BYTES, lower=True), size, shared.value)
@@ -224,18 +242,22 @@ def links_around_pivots(members: DataFrame, percent: int) -> DataFrame:
     """Links between documents of one pivot that are in different components.
 
     ``members`` has ``doc``, ``pivot``, ``component``, ``n`` and ``differs``.
-    Large clusters are cut into parts, and each pair of parts is a task's
+    Those of a pivot's largest component are compared only with documents
+    outside it. Both are cut into parts, and each pair of parts is a task's
     work. Out of all links a task returns those that join components.
     """
-    sizes = members.groupBy("pivot").agg(F.count("*").alias("members"), F.count_distinct("component").alias("components"))
-    parts = saved(
-        sizes.where("components > 1").select("pivot", F.ceil(F.col("members") / CLUSTER).cast("int").alias("parts")), "pivot-parts"
-    )
-    own = members.join(parts, "pivot").withColumn("part", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    cells = own.withColumn("other", other).select(
-        "pivot", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "doc", "component", "n", "differs"
+    sizes = members.groupBy("pivot", "component").agg(F.count("*").alias("size")).groupBy("pivot")
+    sizes = sizes.agg(
+        F.count("*").alias("components"), F.sum("size").alias("all"), F.max("size").alias("most"), F.max_by("component", "size").alias("main")
     )
+    part = [F.ceil(F.col(x) / CLUSTER).cast("int").alias(y) for x, y in (("all", "parts"), ("left", "outer_parts"))]
+    parts = sizes.where("components > 1").withColumn("left", F.expr("all - most")).select("pivot", "main", *part)
+    own = members.join(saved(parts, "pivot-parts"), "pivot").withColumn("outside", F.lit(False))
+    place = {n: F.pmod(F.xxhash64("doc"), F.col(n)).cast("int") for n in ("parts", "outer_parts")}
+    every = {n: F.explode(F.sequence(F.lit(0), F.col(n) - 1)) for n in ("parts", "outer_parts")}
+    outer = own.where("component <> main").withColumns({"outside": F.lit(True), "low": place["outer_parts"]}).withColumn("high", every["parts"])
+    inner = own.withColumn("high", place["parts"]).withColumn("low", every["outer_parts"])
+    cells = outer.unionByName(inner).select("pivot", "low", "high", "doc", "component", "n", "differs", "outside")
 
     def search(table: pa.Table) -> pa.Table:
         docs, labels, n = (table.column(x).to_numpy() for x in ("doc", "component", "n"))
@@ -253,10 +275,8 @@ def links_around_pivots(members: DataFrame, percent: int) -> DataFrame:
                 label = above[label]
             return label
 
-        names, size = np.unique(labels, return_counts=True)
-        largest = names[np.argmax(size)] if len(names) else None
         links = []
-        for i in np.flatnonzero(labels != largest):
+        for i in np.flatnonzero(table.column("outside").to_numpy()):
             shared = [holder[edges[e] : edges[e + 1]] for e in element[ends[i] : ends[i + 1]]]
             common = np.bincount(np.concatenate([*shared, holder[:0]]), minlength=len(docs))
             overlap = (n[i] + n - (lengths[i] + lengths - 2 * common)) // 2
@@ -284,8 +304,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     spark = docs.sparkSession
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    counts = class_counts(docs)
-    sets = saved(document_sets(docs, size, percent, counts), "ngram-sets")
+    levels = ngram_levels(docs, size)
+    sets = saved(document_sets(docs, size, percent, levels), "ngram-sets")
     # Equal sets are one document from here on; each row of a hot group is dropped before the shuffle.
     heads = sets.where("n > 0").groupBy("h1", "h2", "n").agg(
         F.min("doc_id").alias("doc"), F.first("prefix").alias("prefix"), F.count("*").alias("copies")
@@ -312,7 +332,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         *(F.col(f"pivot.{name}").alias(f"{name}_b") for name in columns),
     )
     pairs = saved(possible_pairs(star.where(F.col("a") != F.col("b")), percent, near=True), "pivot-pairs")
-    found = saved(compared(pairs, docs, size, percent, counts), "pivot-comparisons")
+    found = saved(compared(pairs, docs, size, percent, levels), "pivot-comparisons")
     links = found.where(similar(percent)).select("a", "b")
     labels = saved(components(links), "pivot-components")
     release_shuffles(spark)
@@ -367,7 +387,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
     crossing = crossing.withColumnsRenamed({"doc_a": "a", "doc_b": "b"})
     pairs = saved(possible_pairs(crossing, percent, near=False), "crossing-pairs")
-    found = saved(compared(pairs, docs, size, percent, counts).where(similar(percent)).select("a", "b"), "crossing-links")
+    found = saved(compared(pairs, docs, size, percent, levels).where(similar(percent)).select("a", "b"), "crossing-links")
     labels = saved(components(links.union(found)), "components").withColumnRenamed("node", "doc")
     release_shuffles(spark)
     groups = heads.select("h1", "h2", "n", "doc").join(labels, "doc", "left")

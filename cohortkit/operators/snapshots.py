@@ -14,7 +14,9 @@ end by the distributed exact rank.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import time
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import month_start
@@ -83,13 +85,20 @@ def rfm_monthly_snapshots(tx: DataFrame) -> DataFrame:
 
 
 def write_snapshots(snapshots: DataFrame, path: str) -> None:
-    """Write snapshots partitioned by as_of, replacing only the as_of values present."""
-    (
-        snapshots.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("as_of")
-        .parquet(path)
-    )
+    """Write snapshots partitioned by as_of; they take the place of earlier ones of the same as_of.
+
+    Each run adds files of its own, marked with the time of the run, and
+    ``read_snapshots`` takes the newest of every as_of. So a reader never meets
+    a half-replaced month, and a stopped run changes nothing.
+    """
+    snapshots.withColumn("written", F.lit(time.time_ns())).write.mode("append").partitionBy("as_of", "written").parquet(path)
+
+
+def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """The current snapshot of every as_of in a table that ``write_snapshots`` wrote."""
+    table = spark.read.parquet(path)
+    newest = table.groupBy("as_of").agg(F.max("written").alias("written"))
+    return table.join(F.broadcast(newest), ["as_of", "written"], "left_semi").drop("written")  # one row per month
 
 
 def tier_migration(snapshots: DataFrame, new_label: str = "New") -> DataFrame:

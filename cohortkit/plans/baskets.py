@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.operators import baskets as B
 from cohortkit.plans.rfm import lines_of, tx_of
+from cohortkit.streaming.folders import stored
 
 FOLDS = 5
 FOLD_SEED = 42
@@ -47,9 +48,9 @@ def invoice_summary(spark: SparkSession, tables: str) -> DataFrame:
     return B.invoice_summary(lines_of(spark, tables))
 
 
-def per_customer_kmeans(spark: SparkSession, tables: str) -> DataFrame:
-    """One single-cluster model per repeat customer, fitted once across folds."""
-    return B.customer_kmeans(complete_invoices(spark, tables))
+def per_customer_kmeans(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """One single-cluster model per repeat customer, written as a table to the new folder ``output``."""
+    return stored(B.customer_kmeans(complete_invoices(spark, tables)), "customer-models", output)
 
 
 _INVOICES_CTE = """

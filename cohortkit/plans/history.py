@@ -2,31 +2,48 @@
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators import snapshots as S
 from cohortkit.operators.cohorts import customer_cohorts
 from cohortkit.operators.rfm import rfm_table
-from cohortkit.plans.rfm import RFM_CTE_SQL, rfm_segmentation, tx_of
+from cohortkit.plans.rfm import RFM_CTE_SQL, rfm_scores, tx_of
 from cohortkit.sources.tables import read_customer_accounts, table_path
+from cohortkit.streaming.folders import shared_folder
 
 
-def rfm_monthly_snapshots(spark: SparkSession, tables: str) -> DataFrame:
+def monthly_scores(spark: SparkSession, tables: str) -> DataFrame:
     """RFM scores and tiers of every customer as of every month end."""
     return S.rfm_monthly_snapshots(tx_of(spark, tables))
 
 
+def rfm_monthly_snapshots(
+    spark: SparkSession, tables: str, output: str | None = None, as_of: Sequence[datetime.date] | None = None
+) -> DataFrame:
+    """The score history, written to the table ``output`` by month end.
+
+    With ``as_of``, only these month ends are written anew; the others stay.
+    """
+    output = output or shared_folder(spark, "score-history")
+    found = monthly_scores(spark, tables)
+    S.write_snapshots(found if as_of is None else found.where(F.col("as_of").isin(*as_of)), output)
+    return S.read_snapshots(spark, output).select(*found.columns)
+
+
 def tier_migration(spark: SparkSession, tables: str) -> DataFrame:
     """Customers moving between tiers from one month end to the next."""
-    return S.tier_migration(rfm_monthly_snapshots(spark, tables))
+    return S.tier_migration(monthly_scores(spark, tables))
 
 
 def cohort_tier_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Customers of each acquisition cohort in each current value tier."""
     tx = tx_of(spark, tables)
     cohorts = customer_cohorts(tx).select("customer_id", "cohort_month")
-    tiers = rfm_segmentation(spark, tables).select(F.col("customer_id").alias("cid"), "tier")
+    tiers = rfm_scores(spark, tables).select(F.col("customer_id").alias("cid"), "tier")
     joined = cohorts.join(tiers, cohorts.customer_id.eqNullSafe(tiers.cid))
     return joined.groupBy("cohort_month", "tier").agg(F.count(F.lit(1)).alias("customers"))
 

@@ -8,29 +8,29 @@ from pyspark.sql import functions as F
 from cohortkit.operators import density as D
 from cohortkit.operators import profiles as Pr
 from cohortkit.operators import rfm as R
-from cohortkit.plans.rfm import RFM_CTE_SQL, rfm_segmentation, tx_of
+from cohortkit.plans.rfm import RFM_CTE_SQL, rfm_scores, tx_of
 
 LOG_METRICS = ("log_recency", "log_frequency", "log_spend", "tenure_days")
 
 
 def tier_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Mean metrics per tier, null where any value is missing."""
-    return Pr.tier_profile(rfm_segmentation(spark, tables))
+    return Pr.tier_profile(rfm_scores(spark, tables))
 
 
 def tier_means(spark: SparkSession, tables: str) -> DataFrame:
     """Mean metrics per tier, spend mean skipping unknown spend."""
-    return Pr.tier_means(rfm_segmentation(spark, tables))
+    return Pr.tier_means(rfm_scores(spark, tables))
 
 
 def population_means(spark: SparkSession, tables: str) -> DataFrame:
     """Mean metrics over all customers."""
-    return Pr.population_means(rfm_segmentation(spark, tables))
+    return Pr.population_means(rfm_scores(spark, tables))
 
 
 def relative_importance(spark: SparkSession, tables: str) -> DataFrame:
     """Tier mean over population mean minus one, per metric."""
-    return Pr.relative_importance(rfm_segmentation(spark, tables))
+    return Pr.relative_importance(rfm_scores(spark, tables))
 
 
 def importance_heatmap(spark: SparkSession, tables: str) -> DataFrame:
@@ -40,27 +40,27 @@ def importance_heatmap(spark: SparkSession, tables: str) -> DataFrame:
 
 def log_metrics_single(spark: SparkSession, tables: str) -> DataFrame:
     """ln(R), ln(F + 1), ln(M) and raw T per customer."""
-    return Pr.log_metrics(rfm_segmentation(spark, tables), "single")
+    return Pr.log_metrics(rfm_scores(spark, tables), "single")
 
 
 def log_metrics_faceted(spark: SparkSession, tables: str) -> DataFrame:
     """ln(R), ln(F), ln(M + 1) and raw T per customer."""
-    return Pr.log_metrics(rfm_segmentation(spark, tables), "faceted")
+    return Pr.log_metrics(rfm_scores(spark, tables), "faceted")
 
 
 def rfm_metrics_long(spark: SparkSession, tables: str) -> DataFrame:
     """One row per customer and metric."""
-    return Pr.metrics_long(rfm_segmentation(spark, tables))
+    return Pr.metrics_long(rfm_scores(spark, tables))
 
 
 def rfm_normalized_all(spark: SparkSession, tables: str) -> DataFrame:
     """Normalised metrics over all scored customers."""
-    return Pr.normalize(rfm_segmentation(spark, tables))
+    return Pr.normalize(rfm_scores(spark, tables))
 
 
 def rfm_normalized_eligible(spark: SparkSession, tables: str) -> DataFrame:
     """Normalised metrics over clustering-eligible customers only."""
-    return Pr.normalize(R.eligible_customers(rfm_segmentation(spark, tables)))
+    return Pr.normalize(R.eligible_customers(rfm_scores(spark, tables)))
 
 
 def snake_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -69,7 +69,7 @@ def snake_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _log_values(spark: SparkSession, tables: str, preset: str) -> DataFrame:
-    logs = Pr.log_metrics(rfm_segmentation(spark, tables), preset)
+    logs = Pr.log_metrics(rfm_scores(spark, tables), preset)
     return logs.unpivot(["customer_id", "tier"], list(LOG_METRICS), "metric", "value")
 
 

@@ -13,6 +13,7 @@ from cohortkit.operators import rfm as R
 from cohortkit.operators.checks import input_checks as _input_checks
 from cohortkit.operators.ranking import BucketSpec
 from cohortkit.sources.tables import read_invoice_lines, table_path, transactions
+from cohortkit.streaming.folders import stored
 
 
 def lines_of(spark: SparkSession, tables: str) -> DataFrame:
@@ -68,11 +69,16 @@ def rfm_metrics(spark: SparkSession, tables: str) -> DataFrame:
     return R.rfm_metrics(tx_of(spark, tables)).select(*R.METRIC_COLUMNS)
 
 
-def rfm_segmentation(spark: SparkSession, tables: str) -> DataFrame:
+def rfm_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every customer's RFM quartiles, code, score and tier."""
     return R.rfm_table(tx_of(spark, tables))
 
 
+def rfm_segmentation(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The customer score table, written to the new folder ``output``."""
+    return stored(rfm_scores(spark, tables), "customer-scores", output)
+
+
 def rfm_known_customers(spark: SparkSession, tables: str) -> DataFrame:
     """RFM scores computed after removing anonymous lines."""
     return R.rfm_table(tx_of(spark, tables), drop_anonymous=True)
@@ -80,17 +86,17 @@ def rfm_known_customers(spark: SparkSession, tables: str) -> DataFrame:
 
 def eligible_customers(spark: SparkSession, tables: str) -> DataFrame:
     """Scored customers with a known id and positive spend."""
-    return R.eligible_customers(rfm_segmentation(spark, tables))
+    return R.eligible_customers(rfm_scores(spark, tables))
 
 
 def segment_sizes(spark: SparkSession, tables: str) -> DataFrame:
     """Customers per RFM code, largest first."""
-    return R.segment_sizes(rfm_segmentation(spark, tables))
+    return R.segment_sizes(rfm_scores(spark, tables))
 
 
 def tier_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Customers per value tier."""
-    return R.tier_counts(rfm_segmentation(spark, tables))
+    return R.tier_counts(rfm_scores(spark, tables))
 
 
 def spend_quartile_means(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Streaming jobs over the invoice line table, run until the input is consumed."""
+"""Streaming jobs over the invoice line table, run until the input is consumed.
+
+With the ``state`` folder of an earlier run, stopped or finished, a job goes on
+from there and reads only files that it has not counted yet.
+"""
 
 from __future__ import annotations
 
@@ -16,21 +20,21 @@ def _stream(spark: SparkSession, tables: str) -> DataFrame:
     return S.read_line_stream(spark, tables, files="invoice_lines.parquet")
 
 
-def stream_cohort_counts(spark: SparkSession, tables: str) -> DataFrame:
+def stream_cohort_counts(spark: SparkSession, tables: str, state: str | None = None) -> DataFrame:
     """Cohort activity counts maintained from the invoice line stream."""
-    log = S.run_to_end(S.customer_month_sets(_stream(spark, tables)), shared_folder(spark, "stream-cohorts"))
+    log = S.run_to_end(S.customer_month_sets(_stream(spark, tables)), state or shared_folder(spark, "stream-cohorts"))
     return S.cohort_counts_from_log(log)
 
 
-def stream_customer_metrics(spark: SparkSession, tables: str) -> DataFrame:
+def stream_customer_metrics(spark: SparkSession, tables: str, state: str | None = None) -> DataFrame:
     """Per-customer purchase summary maintained from the invoice line stream."""
-    log = S.run_to_end(S.customer_metric_updates(_stream(spark, tables)), shared_folder(spark, "stream-customers"))
+    log = S.run_to_end(S.customer_metric_updates(_stream(spark, tables)), state or shared_folder(spark, "stream-customers"))
     return S.customer_metrics_from_log(log)
 
 
-def stream_monthly_active(spark: SparkSession, tables: str) -> DataFrame:
+def stream_monthly_active(spark: SparkSession, tables: str, state: str | None = None) -> DataFrame:
     """Monthly active customers and lines maintained from the invoice line stream."""
-    log = S.run_to_end(S.month_customer_updates(_stream(spark, tables)), shared_folder(spark, "stream-months"))
+    log = S.run_to_end(S.month_customer_updates(_stream(spark, tables)), state or shared_folder(spark, "stream-months"))
     return S.monthly_active_from_log(log)
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from cohortkit.operators.common import materialize
 from cohortkit.sources import xlsx
 from cohortkit.sources.tables import INVOICE_LINE_SCHEMA, WORKBOOK_FILE_SCHEMA
+from cohortkit.streaming.folders import path_exists
 
 # Header of the first sheet of an export, in the order of the invoice line columns.
 HEADER = ("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country")
@@ -58,7 +59,10 @@ class BadCell(Exception):
 
 
 def _shortest(num_text: str) -> str:
-    f = float(num_text)
+    try:
+        f = float(num_text)
+    except ValueError as exc:
+        raise BadCell(f"not a number: {num_text!r}") from exc
     if f.is_integer() and abs(f) < 1e16:
         return str(int(f))
     return repr(f)
@@ -186,11 +190,10 @@ def _parse_batches(batches):
         ]
     )
     for batch in batches:
-        recs = []
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            recs.extend(parse_workbook(path, content))
-        if recs:
-            yield pa.RecordBatch.from_pylist(recs, schema=schema)
+        for path, content in zip(batch.column("path"), batch.column("content")):
+            recs = parse_workbook(path.as_py(), content.as_py())
+            if recs:
+                yield pa.RecordBatch.from_pylist(recs, schema=schema)
 
 
 @dataclass
@@ -245,12 +248,12 @@ def ingest_workbooks(spark: SparkSession, files: DataFrame, lines_path: str, qua
     either all of its lines or none, and a rerun picks the files up again.
     """
     done = []
-    if _exists(spark, lines_path):
+    if path_exists(spark, lines_path):
         done.append(spark.read.schema(INVOICE_LINE_SCHEMA).parquet(lines_path).select(F.col("export_file").alias("path")))
     bad_files_path = os.path.join(quarantine_path, "files")
     finished_path = os.path.join(quarantine_path, "finished")
     for listed in (bad_files_path, finished_path):
-        if _exists(spark, listed):
+        if path_exists(spark, listed):
             done.append(spark.read.parquet(listed).select("path"))
     new = files
     for d in done:
@@ -264,13 +267,6 @@ def ingest_workbooks(spark: SparkSession, files: DataFrame, lines_path: str, qua
     return result
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def _ship_by_value() -> None:
     try:
         from pyspark import cloudpickle

@@ -5,7 +5,7 @@ applied in the order of their earliest ``loaded_at``. A run applies every
 pending load (or the next ``max_loads`` of them) in one set of Spark jobs,
 writes a new snapshot of the maintained tables, and only then records the
 applied loads in a ledger. A stopped run leaves at most an unreferenced
-snapshot that the next run overwrites, so no load is applied twice and
+snapshot that later runs ignore, so no load is applied twice and
 the result does not depend on how many runs, stops and restarts occurred.
 Snapshots are numbered by run, so an export that arrives late but sorts
 before applied ones still makes the newest snapshot.
@@ -21,6 +21,7 @@ Layout of a state folder::
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -72,15 +73,8 @@ def _pending(spark: SparkSession, lines: DataFrame, state: str, max_loads: int |
     return pending, run
 
 
-# Pending-load tables up to this many files are broadcast to the line scan;
-# longer ones are joined normally and adaptive execution picks the strategy.
-BROADCAST_LOADS = 100_000
-
-
 def _pending_lines(spark: SparkSession, lines: DataFrame, pending: list[Load]) -> DataFrame:
     table = spark.createDataFrame([(ld.export_file, ld.seq) for ld in pending], "pending_file string, load_seq bigint")
-    if len(pending) <= BROADCAST_LOADS:
-        table = F.broadcast(table)
     return lines.join(table, F.col("export_file").eqNullSafe(F.col("pending_file"))).drop("pending_file")
 
 
@@ -95,6 +89,14 @@ def _snapshot(state: str, table: str, run: int) -> str:
     return os.path.join(state, table, f"run={run}")
 
 
+def _next_run(spark: SparkSession, state: str, tables: Sequence[str], run: int) -> int:
+    """The first run after ``run`` without a snapshot, be it one that a stopped run left."""
+    run += 1
+    while any(path_exists(spark, _snapshot(state, table, run)) for table in tables):
+        run += 1
+    return run
+
+
 # Customer summary ---------------------------------------------------------
 
 SUMMARY_COLUMNS = ("customer_id", "first_date", "last_date", "frequency", "spend_sum", "null_price_lines")
@@ -134,8 +136,8 @@ def apply_customer_loads(lines: DataFrame, state: str, max_loads: int | None = N
     if run:
         prev = spark.read.parquet(_snapshot(state, "customers", run)).select(*SUMMARY_COLUMNS)
         new = prev.unionByName(new)
-    last = run + 1
-    _merge_summaries(new).write.mode("overwrite").parquet(_snapshot(state, "customers", last))
+    last = _next_run(spark, state, ["customers"], run)
+    _merge_summaries(new).write.parquet(_snapshot(state, "customers", last))
     _record(spark, state, pending, last)
     return len(pending)
 
@@ -202,9 +204,9 @@ def apply_cohort_loads(lines: DataFrame, state: str, max_loads: int | None = Non
         .where(F.col("active_customers") != 0)
     )
     pairs = prev_pairs.unionByName(batch_pairs).distinct()
-    last = run + 1
-    pairs.write.mode("overwrite").parquet(_snapshot(state, "pairs", last))
-    cells.write.mode("overwrite").parquet(_snapshot(state, "cells", last))
+    last = _next_run(spark, state, ["pairs", "cells"], run)
+    pairs.write.parquet(_snapshot(state, "pairs", last))
+    cells.write.parquet(_snapshot(state, "cells", last))
     _record(spark, state, pending, last)
     return len(pending)
 

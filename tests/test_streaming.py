@@ -19,35 +19,27 @@ def _same(a, b):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def _landing(spark, tables, parts=4):
-    """Split the line table by load time into several files, oldest written first."""
-    folder = tempfile.mkdtemp(prefix="landing-")
-    lines = lines_of(spark, tables)
-    bounds = lines.selectExpr("percentile_approx(unix_micros(cast(loaded_at as timestamp)), array(0.25, 0.5, 0.75))").first()[0]
-    edges = [None, *bounds, None]
-    micros = F.unix_micros(F.col("loaded_at").cast("timestamp"))
-    for i in range(parts):
-        cond = F.lit(True)
-        if edges[i] is not None:
-            cond = cond & (micros > edges[i])
-        if edges[i + 1] is not None:
-            cond = cond & (micros <= edges[i + 1])
-        lines.where(cond).coalesce(1).write.parquet(os.path.join(folder, f"load={i}"))
-    return folder
-
-
 def test_stream_restart_matches_batch(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
-    landing = _landing(spark, tables)
-    state = tempfile.mkdtemp(prefix="stream-state-")
-    updates = S.customer_month_sets(S.read_line_stream(spark, landing, files="*.parquet"))
-    run = S.start(updates, state, available_now=False)
+    lines = lines_of(spark, tables).withColumn("part", F.pmod(F.xxhash64("invoice_no", "stock_code"), F.lit(4))).cache()
+    landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-state-")
+
+    def land(*parts):
+        for part in parts:
+            lines.where(F.col("part") == part).drop("part").coalesce(1).write.parquet(os.path.join(landing, f"load={part}"))
+
+    def updates():
+        return S.customer_month_sets(S.read_line_stream(spark, landing, files="*.parquet", files_per_batch=1))
+
+    land(0, 1)
+    run = S.start(updates(), state, available_now=False)
     run.query.processAllAvailable()
     run.query.stop()
-    # Restart from the checkpoint; nothing may be lost or counted twice.
-    updates = S.customer_month_sets(S.read_line_stream(spark, landing, files="*.parquet"))
-    log = S.run_to_end(updates, state)
-    assert log.select("batch_id").distinct().count() >= 4
+    assert spark.read.parquet(run.log_path).select("batch_id").distinct().count() == 2
+    # Half of the files arrive after the stop. Nothing may be lost or counted twice.
+    land(2, 3)
+    log = S.run_to_end(updates(), state)
+    assert log.select("batch_id").distinct().count() == 4
     _same(S.cohort_counts_from_log(log), C.cohort_counts(spark, tables))
 
 
@@ -107,14 +99,21 @@ def test_registered_incremental_jobs(spark, data_dir):
     assert_same(LP.rfm_incremental_upsert(spark, tables), tables, SP.STREAM_CUSTOMER_METRICS_SQL)
 
 
-def test_loads_without_broadcast_match(spark, data_dir, monkeypatch):
-    # More pending files than the broadcast limit: the plain join gives the same summary.
-    tables = os.path.join(data_dir, "odd")
-    lines = lines_of(spark, tables)
-    monkeypatch.setattr(L, "BROADCAST_LOADS", 0)
-    state = tempfile.mkdtemp(prefix="loads-")
-    assert L.apply_customer_loads(lines, state) > 0
-    assert_same(L.customer_table(spark, state), tables, SP.STREAM_CUSTOMER_METRICS_SQL)
+def test_jobs_go_on_from_their_state(spark, data_dir, tmp_path):
+    """A later run with the same state counts the new files alone; a run without news changes nothing."""
+    lines = lines_of(spark, os.path.join(data_dir, "odd")).cache()
+    tables = tmp_path / "tables"
+    exports = [r[0] for r in lines.select("export_file").distinct().orderBy("export_file").collect()]
+    early = F.col("export_file").isin(exports[::2])
+    lines.where(early).coalesce(1).write.parquet(str(tables / "invoice_lines.parquet"))
+    jobs = (SP.stream_customer_metrics, LP.rfm_incremental_upsert)
+    before = [job(spark, str(tables), str(tmp_path / job.__name__)).count() for job in jobs]
+    lines.where(~early).coalesce(1).write.mode("append").parquet(str(tables / "invoice_lines.parquet"))
+    for job, count in zip(jobs, before):
+        for _ in range(2):
+            found = job(spark, str(tables), str(tmp_path / job.__name__))
+            assert_same(found, os.path.join(data_dir, "odd"), SP.STREAM_CUSTOMER_METRICS_SQL)
+        assert found.count() > count
 
 
 @pytest.mark.parametrize("files", [3, 0])

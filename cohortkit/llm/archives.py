@@ -199,8 +199,9 @@ def warc_records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """The response and revisit records of all WARC files in a folder.
 
-    ``payload_bytes`` and ``payload_digest`` are those of the full payload,
-    for a revisit too, whose own ``payload`` is empty.
+    ``payload_bytes`` and ``payload_digest`` are those of the full payload. They
+    are computed from it, so they show if it was damaged; only a revisit, whose
+    own ``payload`` is empty, takes them from its header.
     """
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
 
@@ -217,11 +218,13 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                 rows = []
                 for position, fields, block in warc_records(data.as_py()):
                     header, payload = split_http(block)
-                    known = fields.get("warc-payload-digest", "").removeprefix("sha1:")
+                    known = digest(payload), len(payload)
+                    if fields.get("warc-type") == "revisit":  # the payload is in another record
+                        known = fields.get("warc-payload-digest", "").removeprefix("sha1:"), int(fields.get("x-payload-length", 0))
                     rows.append(
                         (path.as_py(), position)
                         + tuple(fields.get(f"warc-{n}") for n in ("record-id", "type", "target-uri", "date", "refers-to"))
-                        + (header, payload, int(fields.get("x-payload-length", len(payload))), known or digest(payload))
+                        + (header, payload, known[1], known[0])
                     )
                 if rows:
                     yield pa.RecordBatch.from_arrays(

@@ -22,6 +22,8 @@ from cohortkit.llm.words import SPACE_BYTES, Words, mixed, ngrams, slices, words
 
 #: Words of an anchor; a shorter window has shorter anchors.
 ANCHOR = 8
+#: What tells documents apart.
+KEY = ["doc_id", "twin"]
 
 
 def paths(found: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,6 +49,13 @@ def paths(found: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return at[new], np.diff(np.append(np.flatnonzero(new), len(at))), value[at[new]]
 
 
+def with_twins(docs: DataFrame) -> DataFrame:
+    """Add ``twin``, which tells rows with one doc_id apart by their texts, and is 0 for all others."""
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    repeated = saved(repeated.select("doc_id", F.lit(True).alias("repeated")), "repeated-ids")
+    return docs.join(repeated, "doc_id", "left").withColumn("twin", F.when(F.col("repeated"), F.xxhash64("text")).otherwise(0)).drop("repeated")
+
+
 def document_anchors(docs: DataFrame, size: int) -> DataFrame:
     """Each document's anchors, one for each path."""
 
@@ -56,13 +65,13 @@ def document_anchors(docs: DataFrame, size: int) -> DataFrame:
             start, _, anchor = paths(found, size)
             offsets = pa.array(np.searchsorted(start, found.first), pa.int32())
             lists = pa.ListArray.from_arrays(offsets, pa.array(anchor.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), lists], ["doc_id", "anchors"])
+            yield pa.RecordBatch.from_arrays([*(rows.column(x) for x in KEY), lists], [*KEY, "anchors"])
 
-    return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, anchors array<long>")
+    return docs.select(*KEY, "text").mapInArrow(scan, "doc_id long, twin long, anchors array<long>")
 
 
 def repeated_paths(docs: DataFrame, repeated: DataFrame, size: int) -> DataFrame:
-    """The paths of each document whose anchor is in its row of ``repeated`` (doc_id, anchors).
+    """The paths of each document whose anchor is in its row of ``repeated`` (doc_id, twin, anchors).
 
     ``path`` is a hash of all words on the path and ``edges`` are the hashes of its edges.
     """
@@ -87,25 +96,25 @@ def repeated_paths(docs: DataFrame, repeated: DataFrame, size: int) -> DataFrame
             columns = [
                 pa.array(anchor.view(np.int64)),
                 pa.array(path.view(np.int64)),
-                rows.column("doc_id").take(pa.array(doc)),
+                *(rows.column(x).take(pa.array(doc)) for x in KEY),
                 pa.array(start - found.first[doc]),
                 pa.array(count),
                 pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(edges.view(np.int64))),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["anchor", "path", "doc_id", "start", "count", "edges"])
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", "path", *KEY, "start", "count", "edges"])
 
-    schema = "anchor long, path long, doc_id long, start long, count long, edges array<long>"
-    return docs.join(repeated, "doc_id").select("doc_id", "text", "anchors").mapInArrow(scan, schema)
+    schema = "anchor long, path long, doc_id long, twin long, start long, count long, edges array<long>"
+    return docs.join(repeated, KEY).select(*KEY, "text", "anchors").mapInArrow(scan, schema)
 
 
 def repeated_places(docs: DataFrame, size: int) -> DataFrame:
     """For each document, ``places``: (first edge, number of edges) of all runs of edges that occur earlier."""
     spark = docs.sparkSession
     anchors = saved(document_anchors(docs, size), "anchors")
-    single = anchors.select("doc_id", F.explode("anchors").alias("anchor"))
+    single = anchors.select(*KEY, F.explode("anchors").alias("anchor"))
     again = saved(single.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
     release_shuffles(spark)
-    by_document = single.join(again, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    by_document = single.join(again, "anchor").groupBy(*KEY).agg(F.collect_set("anchor").alias("anchors"))
     by_document = saved(by_document, "anchors-by-document")
     discard(anchors)
     found = saved(repeated_paths(docs, by_document, size), "paths")
@@ -115,15 +124,15 @@ def repeated_places(docs: DataFrame, size: int) -> DataFrame:
     # Equal paths have equal edges, so any of their edge lists will do.
     sources = saved(
         found.groupBy("anchor", "path").agg(
-            F.min(F.struct("doc_id", "start")).alias("source"), F.first("edges").alias("edges"), F.count("*").alias("seen")
+            F.min(F.struct(*KEY, "start")).alias("source"), F.first("edges").alias("edges"), F.count("*").alias("seen")
         ),
         "path-sources",
     )
     copies = saved(
-        found.select("anchor", "path", "doc_id", "start", "count")
+        found.select("anchor", "path", *KEY, "start", "count")
         .join(sources.where("seen > 1").select("anchor", "path", "source"), ["anchor", "path"])
-        .where("doc_id <> source.doc_id or start <> source.start")
-        .select("doc_id", "start", "count"),
+        .where("doc_id <> source.doc_id or twin <> source.twin or start <> source.start")
+        .select(*KEY, "start", "count"),
         "path-copies",
     )
     discard(found)
@@ -132,7 +141,7 @@ def repeated_places(docs: DataFrame, size: int) -> DataFrame:
     branching = saved(sources.groupBy("anchor").count().where("count > 1").select("anchor"), "branching-anchors")
     edges = sources.join(branching, "anchor").select("anchor", "source", F.posexplode("edges").alias("step", "edge"))
     edges = edges.select(
-        "anchor", "edge", F.struct("source.doc_id", (F.col("source.start") + F.col("step")).alias("start")).alias("place")
+        "anchor", "edge", F.struct("source.doc_id", "source.twin", (F.col("source.start") + F.col("step")).alias("start")).alias("place")
     )
     edges = saved(edges, "edges")
     shared = saved(
@@ -142,7 +151,7 @@ def repeated_places(docs: DataFrame, size: int) -> DataFrame:
     single_copies = (
         edges.join(shared, ["anchor", "edge"]).where("place > source").select("place.*", F.lit(1).cast("long").alias("count"))
     )
-    places = copies.unionByName(single_copies).groupBy("doc_id")
+    places = copies.unionByName(single_copies).groupBy(*KEY)
     places = saved(places.agg(F.collect_list(F.struct("start", "count")).alias("places")), "repeated-places")
     for table in (sources, copies, branching, edges, shared):
         discard(table)
@@ -159,13 +168,13 @@ def drop_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
     columns, ``text`` as the kept words with one space between, ``n_words``
     (before the removal) and ``n_removed``; input columns with these names are
     replaced. A null text has no words. Rows without a doc_id keep their
-    words and take none from others; ids must not repeat, or the rows that
-    share one lose the same places.
+    words and take none from others. Rows that share a doc_id are documents of
+    their own; only exact copies among them count as one.
     """
     names = other_columns(docs, {"doc_id", "text", "n_words", "n_removed"})
-    known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    places = repeated_places(known, size)
-    rows = docs.select("doc_id", "text", packed(docs, names).alias("rest")).join(places, "doc_id", "left")
+    docs = with_twins(docs.select("doc_id", "text", packed(docs, names).alias("rest")))
+    known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "twin", "text")
+    rows = docs.join(repeated_places(known, size), KEY, "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data in slices(batches):

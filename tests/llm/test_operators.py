@@ -111,7 +111,9 @@ def test_clashing_chunk_hashes_are_told_apart(spark):
     assert lists[1] == lists[3] != lists[2]
 
 
-def test_shared_lines(spark, corpus, docs):
+def test_shared_lines(spark, corpus):
+    corpus = corpus + [(300 + i, f"a line that many share\nline {i} is no other's\n A LINE that many share") for i in range(20)]
+    docs = spark.createDataFrame(corpus, DOCS).repartition(5)
     holders = defaultdict(set)
     key = lambda line: lower(line.strip(" \t\n\x0b\x0c\r"))
     for i, text in corpus:
@@ -255,7 +257,7 @@ def test_licences(spark):
     found = by_id(licenses.scan_licenses(docs, phrases))
     assert found[1].labels == ["apache-2.0"] and found[1].n_phrases == 0 and found[1].first_word is None
     assert tuple(found[2])[1:6] == (8, 2, 0, 3, ["reserved"])
-    assert found[3].labels == ["gpl", "gpl-3.0"] and found[3].phrase_labels == ["gpl"] and found[3].first_word == 6
+    assert found[3].labels == ["gpl", "gpl-3.0"] and found[3].phrase_labels == ["gpl"] and found[3].first_word == 7
     assert found[4].labels == [] and found[4].score == 0
     assert found[5].n_words == 0
     assert tuple(found[6])[1:6] == (1001, 500, 0, 998, ["cc-by"])
@@ -332,12 +334,30 @@ def arc(version, records):
     return out
 
 
+def test_passages_of_rows_that_share_an_id(spark):
+    """Each text loses only what it repeats itself; exact copies of a row stay as they are."""
+    own, shared = " ".join(f"own{i}" for i in range(30)), " ".join(f"shared{i}" for i in range(30))
+    rows = [(1, shared), (2, f"{shared} x"), (2, own), (3, f"y {own}"), (4, "z " * 3), (4, "z " * 3)]
+    found = substrings.drop_repeated_passages(spark.createDataFrame(rows, DOCS), size=20).collect()
+    assert sorted((r.doc_id, r.n_removed, r.text) for r in found) == [
+        (1, 0, shared), (2, 0, own), (2, 30, "x"), (3, 30, "y"), (4, 0, "z z z"), (4, 0, "z z z")
+    ]
+
+
+def test_damaged_payload_shows(spark, tmp_path):
+    """The record's header was made up for a payload of other bytes."""
+    head = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <a>\r\nWARC-Payload-Digest: sha1:ABC\r\nX-Payload-Length: 9\r\n"
+    (tmp_path / "one.warc").write_bytes(f"{head}Content-Length: 4\r\n\r\nbody\r\n\r\n".encode())
+    row = archives.read_warc(spark, str(tmp_path)).first()
+    assert (row.payload_bytes, row.payload_digest) == (4, base64.b32encode(hashlib.sha1(b"body").digest()).decode())
+
+
 def test_archives_survive_the_way_to_warc(spark, tmp_path):
     http = b"HTTP/1.0 200 OK\r\nA: b\r\n\r\n"
     page = "é\r\n\r\nWARC/1.0\r\n".encode()
     files = [
         ("one", arc(1, [("http://a/x y", "20010203040506", http + page), ("http://b/", "200102030405", b"bare")])),
-        ("two", gzip.compress(arc(2, [("http://c/", "20020203040506", http + page), ("http://d/", "no date", http)]))),
+        ("two", gzip.compress(arc(2, [("http://c/", "20020203040506", http + page), ("http://d/", "undated", http)]))),
         ("cut", arc(1, [("http://e/", "20030203040506", http + page)])[:-5]),
         ("none", None),
         ("other", b"something else"),

@@ -165,3 +165,11 @@ def test_workbook_without_good_rows_is_quarantined_once(spark, tmp_path):
     for _ in range(3):
         ingest_workbooks(spark, files, str(tmp_path / "lines"), str(tmp_path / "quarantine"))
         assert spark.read.parquet(str(tmp_path / "quarantine" / "rows")).count() == 1
+
+
+def test_malformed_number_in_a_text_column_is_a_bad_cell():
+    from cohortkit.sources import workbooks
+
+    for value in ("abc", ""):
+        with pytest.raises(workbooks.BadCell):
+            workbooks._text(("n", value))

@@ -7,19 +7,20 @@ The curve is evaluated on ``points`` evenly spaced values from the
 metric's minimum to its maximum over all groups.
 
 Exact mode collapses equal values into weights and sums every kernel
-term. Binned mode spreads each value linearly over a fixed grid of bins
-first, so its kernel sum no longer grows with the number of distinct
-values. Both take the IQR from exact order statistics found with the
-distributed rank (a sort, not a gather), because for small groups a
-sketch's quantile is an order statistic rather than the interpolated one
-the bandwidth rule uses. ``_group_stats(exact=False)`` offers the sketch.
+term. Binned mode first reduces each group to the count, mean and extremes
+of at most ``bins`` bins, so that neither the kernel sum nor the quartiles
+need every value again. Either way each task adds up its own kernel terms
+and hands on ``points`` sums per group.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.operators.common import materialize
@@ -27,6 +28,8 @@ from cohortkit.operators.ranking import BucketSpec, exact_ranks
 
 INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
 GROUP = ("tier", "metric")
+#: Values whose kernel terms a task computes at a time.
+CHUNK = 2048
 
 
 def _bandwidth(n: Column, sd: Column, iqr: Column, first: Column) -> Column:
@@ -72,23 +75,19 @@ def _exact_quartiles(values: DataFrame) -> DataFrame:
     )
 
 
-def _group_stats(values: DataFrame, exact: bool) -> DataFrame:
+def _group_stats(values: DataFrame) -> DataFrame:
+    """Size and bandwidth of every group of at least two values."""
     stats = values.groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.stddev_samp("value").alias("sd"),
-        F.first("value", ignorenulls=True).alias("first_value"),
-        *([] if exact else [F.percentile_approx("value", [0.25, 0.75], 10000).alias("qs")]),
-    ).where(F.col("n") >= 2)
-    if exact:
-        quart = _exact_quartiles(values)
-        stats = stats.join(quart, [stats.metric == quart.metric, stats.tier.eqNullSafe(quart.tier)]).select(
-            stats["*"], quart.q25, quart.q75
-        )
-    else:
-        stats = stats.withColumn("q25", F.col("qs")[0]).withColumn("q75", F.col("qs")[1]).drop("qs")
-    return stats.withColumn(
-        "h", _bandwidth(F.col("n"), F.col("sd"), F.col("q75") - F.col("q25"), F.col("first_value"))
-    ).select(*GROUP, "n", "h")
+        F.count(F.lit(1)).alias("n"), F.stddev_samp("value").alias("sd"), F.min("value").alias("least")
+    )
+    return _with_bandwidth(stats, _exact_quartiles(values))
+
+
+def _with_bandwidth(stats: DataFrame, quartiles: DataFrame) -> DataFrame:
+    quartiles = quartiles.select(F.col("tier").alias("q_tier"), F.col("metric").alias("q_metric"), "q25", "q75")
+    same = F.col("tier").eqNullSafe(F.col("q_tier")) & (F.col("metric") == F.col("q_metric"))
+    h = _bandwidth(F.col("n"), F.col("sd"), F.col("q75") - F.col("q25"), F.col("least"))
+    return stats.where("n >= 2").join(quartiles, same).select(*GROUP, "n", h.alias("h"))
 
 
 def _grid(values: DataFrame, points: int) -> DataFrame:
@@ -104,15 +103,32 @@ def _kernel_sum(weighted: DataFrame, stats: DataFrame, grid: DataFrame, points:
         F.broadcast(stats).withColumnRenamed("tier", "s_tier").withColumnRenamed("metric", "s_metric"),
         (F.col("metric") == F.col("s_metric")) & F.col("tier").eqNullSafe(F.col("s_tier")),
     )
-    pts = joined.withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(points))))
-    x = F.col("lo") + (F.col("point") - 1).cast("double") * F.col("step")
-    z = (x - F.col("value")) / F.col("h")
-    term = F.col("w") * F.exp(-0.5 * z * z)
-    summed = pts.groupBy("tier", "metric", "point", "n", "h", "lo", "step").agg(F.sum(term).alias("k"))
+    columns = ("tier", "metric", "n", "h", "lo", "step")
+
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        places, sums = np.arange(points), {}
+        for batch in batches:
+            for group, part in batch.fillna({"tier": ""}).groupby(["no_tier", *columns]):
+                _, _, _, _, h, lo, step = group
+                total = sums.setdefault(group, np.zeros(points))
+                value, w = part["value"].to_numpy(), part["w"].to_numpy()
+                for i in range(0, len(value), CHUNK):
+                    z = (lo + places * step - value[i : i + CHUNK, None]) / h
+                    total += w[i : i + CHUNK] @ np.exp(-0.5 * z * z)
+        for (no_tier, tier, *others), total in sums.items():
+            named = dict(zip(columns, [None if no_tier else tier, *others], strict=True))
+            yield pd.DataFrame({**named, "point": places + 1, "k": total})
+
+    summed = (
+        joined.select(F.col("tier").isNull().alias("no_tier"), *columns, "value", "w")
+        .mapInPandas(partial_sums, "tier string, metric string, n long, h double, lo double, step double, point long, k double")
+        .groupBy(*columns, "point")
+        .agg(F.sum("k").alias("k"))
+    )
     return summed.select(
         "tier",
         "metric",
-        F.col("point").cast("bigint").alias("point"),
+        "point",
         (F.col("lo") + (F.col("point") - 1).cast("double") * F.col("step")).alias("x"),
         (F.col("k") * INV_SQRT_2PI / (F.col("n") * F.col("h"))).alias("density"),
     )
@@ -125,44 +141,54 @@ def tier_density(values: DataFrame, points: int = 512) -> DataFrame:
     are dropped.
     """
     vals = materialize(values.where(F.col("value").isNotNull()).select("customer_id", *GROUP, "value"))
-    stats = _group_stats(vals, exact=True)
+    stats = _group_stats(vals)
     grid = _grid(vals, points)
     weighted = vals.groupBy(*GROUP, "value").agg(F.count(F.lit(1)).cast("double").alias("w"))
     return _kernel_sum(weighted, stats, grid, points)
 
 
-def binned_tier_density(values: DataFrame, points: int = 512, bins: int = 2048) -> DataFrame:
-    """Kernel density per (tier, metric) from linearly binned values.
+def _binned_quartiles(binned: DataFrame) -> DataFrame:
+    """25% and 75% quantiles per group from bins; within a bin, values count as evenly spaced between its extremes."""
+    inside = Window.partitionBy(*GROUP)
+    before = F.coalesce(F.sum("w").over(inside.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    placed = binned.withColumn("before", before).withColumn("n", F.sum("w").over(inside))
+    step = F.when(F.col("w") > 1, (F.col("most") - F.col("least")) / (F.col("w") - 1)).otherwise(0.0)
+
+    def at(rank: Column) -> Column:
+        here = (F.col("before") < rank) & (rank <= F.col("before") + F.col("w"))
+        return F.max(F.when(here, F.col("least") + (rank - F.col("before") - 1) * step))
+
+    def quantile(share: float) -> Column:
+        place = (F.col("n") - 1) * share + 1
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        return low + F.max(place - F.floor(place)) * (high - low)
+
+    return placed.groupBy(*GROUP).agg(quantile(0.25).alias("q25"), quantile(0.75).alias("q75"))
 
-    Each value's weight is split between the two nearest of ``bins`` evenly
-    spaced bin centres over the metric's range, so the kernel sum runs over
-    at most ``bins`` terms per group whatever the data size.
+
+def binned_tier_density(values: DataFrame, points: int = 512, bins: int = 4096) -> DataFrame:
+    """Kernel density per (tier, metric) from binned values.
+
+    One aggregation reduces every group to at most ``bins`` evenly spaced
+    bins over the metric's range. The bandwidth's quartiles and the kernel sum
+    come from these, whatever the data size; no value is ranked.
     """
-    vals = materialize(values.where(F.col("value").isNotNull()).select("customer_id", *GROUP, "value"))
-    stats = _group_stats(vals, exact=True)
-    grid = _grid(vals, points)
-    brange = vals.groupBy("metric").agg(F.min("value").alias("b_lo"), F.max("value").alias("b_hi"))
-    width = (F.col("b_hi") - F.col("b_lo")) / F.lit(bins - 1)
-    t = F.when(width > 0, (F.col("value") - F.col("b_lo")) / width).otherwise(F.lit(0.0))
-    staged = (
-        vals.join(F.broadcast(brange), "metric")
-        .withColumn("t", t)
-        .withColumn("i", F.least(F.floor("t"), F.lit(bins - 2)).cast("bigint"))
-        .withColumn("frac", F.col("t") - F.col("i"))
-        .withColumn("width", width)
+    vals = materialize(values.where(F.col("value").isNotNull()).select(*GROUP, "value"))
+    stats = vals.groupBy(*GROUP).agg(
+        F.count(F.lit(1)).alias("n"), F.stddev_samp("value").alias("sd"), F.min("value").alias("least")
     )
-    parts = staged.select(
-        *GROUP,
-        F.explode(
-            F.array(
-                F.struct(F.col("i").alias("bin"), (1 - F.col("frac")).alias("w")),
-                F.struct((F.col("i") + 1).alias("bin"), F.col("frac").alias("w")),
-            )
-        ).alias("p"),
-        "b_lo",
-        "width",
-    )
-    weighted = parts.groupBy(*GROUP, "p.bin", "b_lo", "width").agg(F.sum("p.w").alias("w")).select(
-        *GROUP, (F.col("b_lo") + F.col("bin").cast("double") * F.col("width")).alias("value"), "w"
+    grid = _grid(vals, points)
+    share = (F.col("value") - F.col("lo")) / (F.col("hi") - F.col("lo"))
+    place = F.when(F.col("hi") > F.col("lo"), F.least(F.floor(share * bins), F.lit(bins - 1))).otherwise(0)
+    # One row per metric.
+    binned = materialize(
+        vals.join(F.broadcast(grid), "metric")
+        .groupBy(*GROUP, place.alias("bin"))
+        .agg(
+            F.count(F.lit(1)).cast("double").alias("w"),
+            F.avg("value").alias("value"),
+            F.min("value").alias("least"),
+            F.max("value").alias("most"),
+        )
     )
-    return _kernel_sum(weighted.where(F.col("w") > 0), stats, grid, points)
+    return _kernel_sum(binned, _with_bandwidth(stats, _binned_quartiles(binned)), grid, points)

@@ -88,17 +88,17 @@ def churn_flags(tx: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
 def survival_curve(tx: DataFrame, churn_months: int = CHURN_MONTHS) -> DataFrame:
     """Kaplan-Meier share of customers still buying by months since acquisition.
 
-    A customer's lifetime runs from the cohort month to the last active
-    month. It has ended (an event) when the last active month lies more
+    A customer's lifetime runs from the month of the first purchase to that of
+    the last; a return is no purchase. It has ended (an event) when the last active month lies more
     than ``churn_months`` months before the latest month in the data;
     otherwise it is censored at the latest month. Anonymous lines are one
     customer, as in the cohort tables. The curve table has one row for every
     month index from 1 to the last, so the running product is a window over a tiny table.
     """
-    timed = tx.where(F.col("invoice_ts").isNotNull())
-    months = timed.select("customer_id", month_start("invoice_ts").alias("month")).distinct()
+    latest = tx.agg(F.max(month_start("invoice_ts"))).first()[0]
+    bought = tx.where(F.col("invoice_ts").isNotNull() & (F.col("quantity") > 0))
+    months = bought.select("customer_id", month_start("invoice_ts").alias("month")).distinct()
     per = months.groupBy("customer_id").agg(F.min("month").alias("first"), F.max("month").alias("last"))
-    latest = per.agg(F.max("last")).first()[0]
     end = F.lit(latest).cast("date")
     ended = (month_number(end) - month_number("last")) > churn_months
     duration = F.when(ended, month_number("last") - month_number("first") + 1).otherwise(

@@ -28,32 +28,29 @@ def _assign(values: DataFrame, centres: DataFrame) -> DataFrame:
     dist = F.transform("centres", lambda c: F.abs(c - F.col("quantity")))
     best = F.array_position(dist, F.array_min(dist))
     return joined.select(
-        "customer_id", "k", "quantity", "w", best.cast("bigint").alias("cluster"),
+        "customer_id", "k", "quantity", "w", "centres", best.cast("bigint").alias("cluster"),
         F.element_at("centres", best.cast("int")).alias("centre"),
     )
 
 
-def _recentre(assigned: DataFrame) -> DataFrame:
-    per = assigned.groupBy("customer_id", "k", "cluster").agg(
-        (F.sum(F.col("quantity") * F.col("w")) / F.sum("w")).alias("mean")
-    )
-    return per.groupBy("customer_id", "k").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("cluster", "mean"))), lambda s: s["mean"]).alias("centres")
-    )
-
-
 def _step(values: DataFrame, active: DataFrame, tol: float) -> DataFrame:
     """One Lloyd pass for every (customer, k) fit, with a ``moved`` flag:
     whether the number of centres changed or one moved by more than ``tol``
     (relative). A pass keeps every (customer, k) key, since at least one
-    cluster stays non-empty."""
-    new = _recentre(_assign(values, active))
-    old = active.select("customer_id", "k", F.col("centres").alias("old"))
+    cluster stays non-empty. The old centres travel with the sums, so the
+    flag needs no further join."""
+    per = _assign(values, active).groupBy("customer_id", "k", "cluster").agg(
+        (F.sum(F.col("quantity") * F.col("w")) / F.sum("w")).alias("mean"), F.first("centres").alias("old")
+    )
+    new = per.groupBy("customer_id", "k").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("cluster", "mean"))), lambda s: s["mean"]).alias("centres"),
+        F.first("old").alias("old"),
+    )
     shift = F.exists(
         F.zip_with("centres", "old", lambda x, y: F.abs(x - y) > F.lit(tol) * (F.lit(1.0) + F.abs(y))),
         lambda t: t,
     )
-    return new.join(old, ["customer_id", "k"]).select(
+    return new.select(
         "customer_id", "k", "centres", ((F.size("centres") != F.size("old")) | shift).alias("moved")
     )
 

@@ -46,6 +46,9 @@ TX = [
     (None, "g2", _ts(2011, 3, 2), 5, 1.0),
     (7, "h1", None, 1, 1.0),
     (1, "a99", _ts(2011, 12, 1), -2, 1.5),
+    # returns only: after the last purchase, or without any
+    (3, "c3", _ts(2011, 11, 2), -4, 1.0),
+    (8, "i1", _ts(2011, 5, 2), -1, 1.0),
 ]
 ACCOUNTS = [(1, 1), (2, 1), (3, None), (5, 0), (6, 1), (99, 0)]
 
@@ -98,13 +101,13 @@ def _months(d):
 
 def _brute_km(churn_months=LT.CHURN_MONTHS):
     span = {}
-    for c, _, t, _, _ in TX:
-        if t is None:
+    latest = max(_months(t) for _, _, t, _, _ in TX if t is not None)
+    for c, _, t, quantity, _ in TX:
+        if t is None or quantity <= 0:
             continue
         m = _months(t)
         lo, hi = span.get(c, (m, m))
         span[c] = (min(lo, m), max(hi, m))
-    latest = max(hi for _, hi in span.values())
     lives = []
     for lo, hi in span.values():
         ended = latest - hi > churn_months

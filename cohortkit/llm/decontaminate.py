@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.tables import other_columns
+from cohortkit.llm.tables import other_columns, saved
 from cohortkit.llm.words import SYMBOL_BYTES, Words, mixed, slices, texts, words
 
 #: Words in a phrase; a shorter test item is one phrase.
@@ -271,6 +271,7 @@ def contaminated_spans(docs: DataFrame, benchmark: DataFrame, size: int = PHRASE
     blocks = phrase_blocks(benchmark, size)
     block = next(blocks)
     for following in blocks:
-        rows = search(rows, block, last=False)
+        # Written, so that a task never holds the phrases of two blocks.
+        rows = saved(search(rows, block, last=False), "passages")
         block = following
     return search(rows, block, last=True, cut=cut)

@@ -35,22 +35,66 @@ class Template(NamedTuple):
     key: str
 
 
-#: Usual notices of public licences, in lower case and without punctuation.
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission
+notice shall be included in all copies or substantial portions of the Software."""
+
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of
+conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies."""
+
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held
+liable for any damages arising from the use of this software. Permission is granted to anyone to use this software for any
+purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following
+restrictions: The origin of this software must not be misrepresented; you must not claim that you wrote the original
+software."""
+
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""
+
+GPL = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
+License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later
+version."""
+
+#: Texts and usual notices of public licences. A long text has key phrases in several of its clauses, so that it is still
+#: found if some words were changed.
 NOTICES = (
-    Template("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
+    Template("apache-2.0", APACHE, "apache license version 2 0"),
+    Template("apache-2.0", APACHE, "www apache org licenses license 2 0"),
     Template("mit", "released under the mit license", "mit license"),
-    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy", "permission is hereby granted free of charge"),
+    Template("mit", MIT, "permission is hereby granted free of charge"),
+    Template("mit", MIT, "deal in the software without restriction"),
+    Template("mit", MIT, "all copies or substantial portions of the software"),
+    Template("isc", ISC, "software for any purpose with or without fee is hereby granted"),
+    Template("isc", ISC, "this permission notice appear in all copies"),
+    Template("zlib", ZLIB, "including commercial applications and to alter it and redistribute it freely"),
+    Template("zlib", ZLIB, "the origin of this software must not be misrepresented"),
     Template("gpl-3.0", "licensed under the gnu general public license version 3", "general public license version 3"),
+    Template("gpl-3.0", GPL, "free software foundation either version 3 of the license"),
     Template("gpl-2.0", "licensed under the gnu general public license version 2", "general public license version 2"),
+    Template("gpl-2.0", GPL.replace("3", "2"), "free software foundation either version 2 of the license"),
     Template("lgpl", "gnu lesser general public license", "lesser general public license"),
     Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
-    Template("bsd", "redistribution and use in source and binary forms with or without modification", "source and binary forms"),
+    Template("bsd", BSD, "source and binary forms"),
+    Template("bsd", BSD, "redistributions of source code must retain the above copyright notice"),
+    Template("bsd", BSD, "redistributions in binary form must reproduce the above copyright notice"),
     Template("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     Template("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     Template("unlicense", "free and unencumbered software released into the public domain", "unencumbered software"),
 )
 
 
+def plain(text: str) -> str:
+    """The words of a phrase in lower case, with single spaces."""
+    return " ".join(re.findall(WORD, text.lower()))
+
+
 def template_words(templates: list[Template], rarity: dict[str, float]) -> list[tuple[str, int, int, float, bool]]:
     """The index: word, number of its template, place there, share of the template's weight, and if it is in the key."""
     out = []
@@ -71,9 +115,9 @@ def licence_words(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
 
     def note(word: Column, place: Column) -> Column:
         # lower() is quick but maps a few foreign letters to ASCII, so what it lets through is looked at again.
-        plain = F.translate(word, CAPITALS, CAPITALS.lower())
-        hit = F.lower(word).isin(vocabulary) & plain.isin(vocabulary)
-        return F.when(hit, F.struct(plain.alias("word"), place.alias("place")))
+        lower = F.translate(word, CAPITALS, CAPITALS.lower())
+        hit = F.lower(word).isin(vocabulary) & lower.isin(vocabulary)
+        return F.when(hit, F.struct(lower.alias("word"), place.alias("place")))
 
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), F.lit(0))
     return docs.select("doc_id", words.alias("words")).select(
@@ -96,8 +140,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str], notices: tuple[Templ
     and rows without a doc_id, are scanned like others. Other columns are
     ignored.
     """
-    spaced = {" ".join(re.findall(WORD, phrase.lower())): label for phrase, label in phrases.items()}
-    templates = [Template(label, phrase, phrase) for phrase, label in spaced.items()] + list(notices)
+    spaced = {plain(phrase): label for phrase, label in phrases.items()}
+    templates = [Template(label, phrase, phrase) for phrase, label in spaced.items()]
+    templates += [Template(notice.label, plain(notice.text), plain(notice.key)) for notice in notices]
     vocabulary = sorted({word for template in templates for word in template.text.split()})
     postings = saved(licence_words(docs, vocabulary), "licence-words")
     # One row per vocabulary word at most.

@@ -18,6 +18,7 @@ from cohortkit.llm import (
     archives,
     decontaminate,
     exact_dedup,
+    jobs,
     licenses,
     line_dedup,
     ngram_join,
@@ -264,6 +265,45 @@ def test_licences(spark):
     assert licenses.scan_licenses(empty(spark), phrases).count() == 0
 
 
+def test_licence_texts_survive_small_changes(spark):
+    long = {"mit": licenses.MIT, "bsd": licenses.BSD, "isc": licenses.ISC, "zlib": licenses.ZLIB, "apache-2.0": licenses.APACHE}
+    changes = [("hereby", "here"), ("binary forms", "other forms"), ("to anyone", "to all"), ("Version 2.0", "2.0"), ("appear", "be")]
+    texts = []
+    for label, text in long.items():
+        changed = " ".join(text.split())
+        for old, new in changes[:4] if label != "isc" else changes[4:]:
+            changed = changed.replace(old, new)
+        assert changed != " ".join(text.split())
+        texts += [(label, f"Some code.\n{text}\nMore code."), (label, f"Some code. {changed} More code.")]
+    docs = spark.createDataFrame(list(enumerate(text for _, text in texts)), DOCS)
+    found = by_id(licenses.scan_licenses(docs, {}))
+    assert [found[i].labels for i in range(len(texts))] == [[label] for label, _ in texts]
+    assert all(found[i].score > 0.9 for i in range(0, len(texts), 2))
+
+
+def licence_places(text, phrases):
+    """Starts and labels of the phrases in a text, word by word."""
+    own = symbol_words(text)
+    wanted = [(phrase.split(), label) for phrase, label in phrases.items()]
+    return [(i, label) for i in range(len(own)) for phrase, label in wanted if own[i : i + len(phrase)] == phrase]
+
+
+def test_licence_job_matches_brute_force(spark, tmp_path):
+    parts = ["CC BY", "cc", "by", "General Public License", "all rights", "Reserved", "the", "K", "\u212a", "license."]
+    draw = random.Random(5)
+    texts = {i: " ".join(draw.choices(parts, k=i % 23)) for i in range(200)} | {900: None, 901: ""}
+    spark.createDataFrame(list(texts.items()), DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(jobs.licence_labels(spark, str(tmp_path)))
+    assert set(found) == set(texts)
+    for doc, text in texts.items():
+        places, row = licence_places(text, jobs.LICENCE_PHRASES), found[doc]
+        starts = [start for start, _ in places] or [None]
+        assert (row.n_words, row.n_base) == (len(symbol_words(text)), len(places))
+        assert (row.first_word, row.last_word) == (starts[0], starts[-1])
+        assert row.base_labels == ",".join(sorted({label for _, label in places}))
+        assert set(filter(None, row.base_labels.split(","))) <= set(row.labels.split(",")) and 0 <= row.score <= 1
+
+
 def test_common_licences_keep_their_labels(spark):
     texts = ["MIT License"] * 20 + ["released under the"] * 3 + ["under the"] * 15 + ["the"] * 18 + ["other"] * 4
     found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), DOCS), {}).collect()

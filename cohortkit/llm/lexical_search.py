@@ -309,7 +309,7 @@ def best_documents(docs: DataFrame, items: DataFrame, limit: int = 10) -> DataFr
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     corpus = corpus_of(docs)
-    index = saved(build_index(docs, corpus), "term-index")
+    index = saved(build_index(docs, corpus), "term-index", file_rows=1)
     asked = saved(item_terms(items), "item-terms")
     names = saved(asked.select("item_id").distinct().withColumn("item", F.monotonically_increasing_id()), "items")
     asked = asked.join(names, asked.item_id.eqNullSafe(names.item_id)).select("item", "term")

@@ -25,15 +25,17 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{context.getCheckpointDir()}/{name}-{uuid.uuid4().hex}"
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, file_rows: int = 0) -> DataFrame:
     """Write ``df`` once as Parquet in shared storage and read it back.
 
     Later stages start from the files, so a lost executor repeats only its own
     stage, and joins see a table without a partitioning, which lets adaptive
-    execution split a key that holds many rows.
+    execution split a key that holds many rows. Rows of many megabytes need a
+    limit of ``file_rows``: a task holds a hundred rows of a file before it
+    looks at their size, and reads them back together.
     """
     folder = scratch_folder(df.sparkSession, name)
-    df.write.parquet(folder)
+    df.write.option("maxRecordsPerFile", file_rows).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

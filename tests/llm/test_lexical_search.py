@@ -57,3 +57,14 @@ def test_cells_of_a_treap_lead_to_every_posting():
         found = treap.search(treap.rows_of(np.array([term])), np.array([1]), [], 10)
         assert {doc for _, doc in found} == {10 + d for h, d in zip(hashes, doc) if h == term}
     assert treap.rows_of(np.array([4])).tolist() == [-1]
+
+
+def test_every_treap_has_a_file_of_its_own(spark, monkeypatch):
+    """Treaps take megabytes, so a task must not write or read many of them at once."""
+    tables = {}
+    save = lexical_search.saved
+    monkeypatch.setattr(lexical_search, "saved", lambda df, name, **options: tables.setdefault(name, save(df, name, **options)))
+    docs = spark.createDataFrame([(i, "word " * 600_000 + f"only{i}") for i in range(3)], DOCS).coalesce(1)
+    items = spark.createDataFrame([(1, "only2")], "item_id int, text string")
+    assert [row.doc_id for row in lexical_search.best_documents(docs, items).collect()] == [2]
+    assert len(tables["term-index"].inputFiles()) == tables["term-index"].count() == 3

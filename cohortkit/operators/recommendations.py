@@ -3,13 +3,19 @@
 Two products are alike if the same customers bought both: their similarity is
 the number of common customers over the root of the product of their buyers.
 A customer's score for a product is the sum of its similarities to everything
-the customer bought. Both steps are joins whose rows are added up within each
-task before they are shuffled; a customer with very many purchases is at most
-one row per product.
+the customer bought.
+
+Both steps multiply matrices. Products are cut into blocks and customers into
+parts, and a task adds up the scores of one part for one block, so only a few
+products per customer and block are shuffled, not every pair.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +23,12 @@ from cohortkit.operators.common import materialize
 
 #: Scores that differ by less are equal.
 TIE = 1e-9
+#: Pairs of products whose similarities a task holds.
+TASK_PAIRS = 1 << 24
+#: Purchases that a task goes through.
+TASK_PURCHASES = 1 << 24
+#: Blocks of products at least, so that several tasks share the work.
+BLOCKS = 4
 
 
 def product_purchases(lines: DataFrame) -> DataFrame:
@@ -25,22 +37,89 @@ def product_purchases(lines: DataFrame) -> DataFrame:
     return lines.where(sold).select("customer_id", "stock_code").distinct()
 
 
-def similarities(bought: DataFrame) -> DataFrame:
-    """``item``, ``other`` and ``similarity`` of products with a common buyer, each product with itself included.
+def common_buyers(dealt: DataFrame, products: int, width: int, parts: int) -> DataFrame:
+    """How many customers bought each ``item`` and each product of a ``block``; the last of ``numbers`` counts all buyers of the item.
 
-    ``bought`` has one row per ``customer_id`` and ``item``, with the number of the item's ``buyers``.
+    ``dealt`` has the ``items`` of each customer once per ``block``, in the partition ``place``.
     """
-    second = bought.select("customer_id", F.col("item").alias("other"), F.col("buyers").alias("other_buyers"))
-    norm = F.sqrt(F.first("buyers").cast("double") * F.first("other_buyers"))
-    pairs = (
-        bought.join(second, "customer_id")
-        .where("item <= other")
-        .groupBy("item", "other")
-        .agg((F.count(F.lit(1)) / norm).alias("similarity"))
-    )
-    pairs = materialize(pairs)
-    mirrored = pairs.where("item < other").select(F.col("other").alias("item"), F.col("item").alias("other"), "similarity")
-    return pairs.union(mirrored)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, block = None, 0
+        for batch in batches:
+            for own, items in zip(batch.column("block").to_pylist(), batch.column("items"), strict=True):
+                if counts is None:
+                    counts, block = np.zeros((products, width + 1), np.int32), own
+                items = items.values.to_numpy()
+                here = items[np.searchsorted(items, block * width) : np.searchsorted(items, (block + 1) * width)]
+                counts[np.ix_(items, np.append(here - block * width, width))] += 1
+        if counts is not None:
+            bought = np.flatnonzero(counts[:, width])
+            for some in np.array_split(bought, -(-len(bought) // 256)):
+                ends = np.arange(len(some) + 1, dtype=np.int32) * (width + 1)
+                numbers = pa.ListArray.from_arrays(pa.array(ends), pa.array(counts[some].ravel()))
+                columns = [pa.array(np.full(len(some), block, np.int32)), pa.array(some.astype(np.int32)), numbers]
+                yield pa.RecordBatch.from_arrays(columns, ["block", "item", "numbers"])
+
+    found = dealt.select("block", "items").mapInArrow(count, "block int, item int, numbers array<int>")
+    if parts == 1:
+        return found
+    total = F.reduce("all", F.array_repeat(F.lit(0), width + 1), lambda x, y: F.zip_with(x, y, lambda a, b: a + b))
+    return found.groupBy("block", "item").agg(F.collect_list("numbers").alias("all")).select("block", "item", total.alias("numbers"))
+
+
+def best_of_block(scores: np.ndarray, top: int, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places in ``scores`` that can be among the ``top`` of all blocks, with the highest and lowest score tied with each.
+
+    Scores of other blocks can tie two of these that are less than ``reach`` apart.
+    """
+    order = np.argsort(-scores, kind="stable")[: np.count_nonzero(scores > 0)]
+    gaps = scores[order[:-1]] - scores[order[1:]]
+    wide = np.flatnonzero(gaps[top - 1 :] >= reach)
+    if len(wide):
+        order = order[: top + wide[0]]
+    first = np.flatnonzero(np.append(True, gaps[: len(order) - 1] >= TIE)) if len(order) else np.zeros(0, int)
+    sizes = np.diff(np.append(first, len(order)))
+    level = np.repeat(np.arange(len(first)), sizes)
+    high, low = scores[order[first]], scores[order[first + sizes - 1]]
+    order = order[np.lexsort((order, level))]
+    kept = np.arange(len(order)) - first[level] < top
+    return order[kept], high[level[kept]], low[level[kept]]
+
+
+def block_scores(rows: DataFrame, products: int, width: int, top: int) -> DataFrame:
+    """The best new products of each customer within each block, with their ``score`` and the scores tied with it.
+
+    A partition holds the ``numbers`` of ``common_buyers`` for one block, and then the items of customers.
+    """
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        alike, buyers, ready = None, np.ones(products), False
+        for batch in batches:
+            found = []
+            columns = (batch.column(name).to_pylist() for name in ("block", "item", "customer_id"))
+            for block, item, customer, numbers in zip(*columns, batch.column("numbers"), strict=True):
+                numbers = numbers.values.to_numpy()
+                if alike is None:
+                    alike = np.zeros((products, width))
+                if item is not None:
+                    alike[item], buyers[item] = numbers[:-1], numbers[-1]
+                    continue
+                start = block * width
+                if not ready:
+                    alike /= np.sqrt(buyers)[:, None]
+                    alike[:, : products - start] /= np.sqrt(buyers[start : start + width])
+                    ready = True
+                # Many rows are added up in place, few are copied first.
+                many = 8 * len(numbers) > products
+                scores = np.bincount(numbers, minlength=products) @ alike if many else alike[numbers].sum(axis=0)
+                scores[numbers[(numbers >= start) & (numbers < start + width)] - start] = 0
+                place, high, low = best_of_block(scores, top, TIE * products)
+                found.append((np.full(len(place), customer), place + start, scores[place], high, low))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], names)
+
+    names = ["customer_id", "other", "score", "high", "low"]
+    return rows.mapInArrow(score, "customer_id long, other long, score double, high double, low double")
 
 
 def recommended_products(purchases: DataFrame, top: int = 10) -> DataFrame:
@@ -52,26 +131,29 @@ def recommended_products(purchases: DataFrame, top: int = 10) -> DataFrame:
     """
     purchases = materialize(purchases)
     # Numbered in the order of their codes, so that numbers can settle ties.
-    products = materialize(
-        purchases.groupBy("stock_code")
-        .agg(F.count(F.lit(1)).alias("buyers"))
-        .orderBy("stock_code")
-        .withColumn("item", F.monotonically_increasing_id())
-    )
-    bought = materialize(purchases.join(products, "stock_code").select("customer_id", "item", "buyers"))
-    scores = (
-        bought.select("customer_id", "item")
-        .join(similarities(bought), "item")
-        .groupBy("customer_id", "other")
-        .agg(F.sum("similarity").alias("score"), F.max(F.col("item") == F.col("other")).alias("owned"))
-        .where("not owned")
-    )
+    number = F.row_number().over(Window.orderBy("stock_code")) - 1
+    products = materialize(purchases.select("stock_code").distinct().withColumn("item", number))
+    baskets = purchases.join(products, "stock_code").groupBy("customer_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    baskets = materialize(baskets)
+
+    count = max(1, products.count())
+    width = -(-count // max(BLOCKS, -(-count * count // TASK_PAIRS)))
+    blocks, parts = -(-count // width), max(1, -(-purchases.count() // TASK_PURCHASES))
+    place = (F.col("block") * parts + F.col("part")).cast("int")
+    part = F.pmod(F.xxhash64("customer_id"), F.lit(parts)).cast("int")
+    dealt = baskets.select("*", part.alias("part"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    common = common_buyers(dealt.repartitionById(blocks * parts, place), count, width, parts)
+    common = common.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    rows = dealt.withColumnRenamed("items", "numbers").unionByName(common, allowMissingColumns=True)
+    rows = rows.repartitionById(blocks * parts, place).sortWithinPartitions(F.col("item").asc_nulls_last())
+    scores = block_scores(rows, count, width, top)
+
     own = Window.partitionBy("customer_id")
-    falling = own.orderBy(F.col("score").desc(), "other")
-    apart = F.coalesce(F.lag("score").over(falling) - F.col("score") >= TIE, F.lit(True))
+    falling = own.orderBy(F.col("high").desc(), "low", "other")
+    lowest = F.min("low").over(falling.rowsBetween(Window.unboundedPreceding, -1))
     level = F.sum(F.col("apart").cast("int")).over(falling.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        scores.withColumn("apart", apart)
+        scores.withColumn("apart", F.coalesce(lowest - F.col("high") >= TIE, F.lit(True)))
         .withColumn("level", level)
         .withColumn("rank", F.row_number().over(own.orderBy("level", "other")).cast("long"))
         .where(F.col("rank") <= top)

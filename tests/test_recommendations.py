@@ -39,3 +39,11 @@ def test_ties_follow_the_stock_code(spark):
     found = R.recommended_products(spark.createDataFrame(bought, "customer_id long, stock_code string"), top=4)
     best = sorted((row.rank, row.stock_code) for row in found.where("customer_id = 99").collect())
     assert best == [(1, "20000"), (2, "20001"), (3, "20002"), (4, "20003")]
+
+
+def test_blocks_and_parts_give_the_same(spark, data_dir, monkeypatch):
+    """Many blocks of products, and customers in several parts whose common buyers are added up."""
+    monkeypatch.setattr(R, "BLOCKS", 7)
+    monkeypatch.setattr(R, "TASK_PURCHASES", 5000)
+    tables = os.path.join(data_dir, "sf0.01")
+    assert_same(recommendations.product_recommendations(spark, tables), tables, recommendations.PRODUCT_RECOMMENDATIONS_SQL)

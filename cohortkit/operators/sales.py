Leave out sales of products never returned before matching credit notes

Symptom: credit_note_matches shuffled all sales several times, although most sales are of products that the customer never gave back.
Evidence: For 0.07 GB of invoice lines it wrote 493 MB and read 566 MB of shuffle data, with 536 CPU seconds per GB of input.
Fix: A semi join keeps only sales of a product that the same customer returned. These are dealt by customer, product and day once, and both searches share them.
Effect: at 1 GB of input CPU 662 -> 331 s, shuffle 5.41 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.88 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 537 -> 377 MB; at 6 GB of input CPU 2674 -> 1010 s, shuffle 33.02 -> 8.06 GB, spill 0.00 -> 0.00 GB, read 9.02 -> 11.30 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 537 -> 419 MB; with hot keys, at 1 GB of input CPU 574 -> 362 s, shuffle 4.50 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.84 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 570 -> 411 MB.

@@ -58,41 +58,48 @@ def credit_note_matches(lines: DataFrame) -> DataFrame:
     quantity. Of sales at the same time the greatest invoice number counts.
     A credit line without such a sale, customer or time keeps a null sale.
 
-    The search is split by day: within a day by a window over that day's sales
-    and credits, before it by a window over one row per day. A wholesale
-    account's favourite product is thus never sorted in one task as a whole.
+    Most sales are of products that their customer never gave back, so they are
+    left out first. The search is then split by day: within a day by a window
+    over that day's sales and credits, before it by a window over one row per
+    day. A wholesale account's favourite product is thus never sorted in one
+    task as a whole.
     """
     product = ["customer_id", "stock_code"]
+    product_day = [*product, "day"]
+    day = F.to_date("invoice_ts").alias("day")
     matchable = F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull() & F.col("stock_code").isNotNull()
     credits = lines.where(F.col("invoice_no").startswith("C") & (F.col("quantity") < 0)).select(
-        *product, "invoice_ts", F.col("invoice_no").alias("credit_no"), "quantity"
+        *product, day, "invoice_ts", F.col("invoice_no").alias("credit_no"), "quantity"
     )
+    returned = credits.where(matchable)
+    # Sales and credits are dealt by day here, so that both searches below can share these sales.
     sales = (
         lines.where((F.col("quantity") > 0) & matchable)
-        .groupBy(*product, "invoice_ts")
-        .agg(F.max("invoice_no").alias("sale_no"))
-        .select(*product, "invoice_ts", F.struct(F.col("invoice_ts").alias("sale_ts"), "sale_no").alias("sale"))
+        .join(returned.select(*product), product, "left_semi")
+        .select(*product, day, "invoice_ts", "invoice_no")
+        .repartition(*product_day)
     )
-    events = (
-        sales.withColumn("is_credit", F.lit(False))
-        .unionByName(credits.where(matchable).withColumn("is_credit", F.lit(True)), allowMissingColumns=True)
-        .withColumn("day", F.to_date("invoice_ts"))
+    sale = F.struct(F.col("invoice_ts").alias("sale_ts"), F.col("invoice_no").alias("sale_no"))
+    events = sales.select(*product_day, "invoice_ts", sale.alias("sale"), F.lit(False).alias("is_credit")).unionByName(
+        returned.repartition(*product_day).withColumn("is_credit", F.lit(True)), allowMissingColumns=True
     )
     until_now = (
-        Window.partitionBy(*product, "day")
-        .orderBy("invoice_ts", "is_credit")
+        Window.partitionBy(*product_day)
+        .orderBy("invoice_ts", "is_credit", "sale")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     days_before = Window.partitionBy(*product).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = (
-        events.groupBy(*product, "day")
-        .agg(F.max("sale").alias("latest"))
-        .select(*product, "day", F.last("latest", ignorenulls=True).over(days_before).alias("earlier"))
+        events.groupBy(*product_day)
+        .agg(F.max("sale").alias("latest"), F.max("is_credit").alias("has_credit"))
+        .withColumn("earlier", F.last("latest", ignorenulls=True).over(days_before))
+        .where("has_credit")
+        .select(*product_day, "earlier")
     )
     found = (
         events.withColumn("sale", F.last("sale", ignorenulls=True).over(until_now))
         .where("is_credit")
-        .join(days, [*product, "day"], "left")
+        .join(days, product_day, "left")
         .withColumn("sale", F.coalesce("sale", "earlier"))
     )
     return found.unionByName(credits.where(~matchable), allowMissingColumns=True).select(

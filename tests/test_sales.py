@@ -62,3 +62,35 @@ def test_credit_takes_latest_sale_not_after_it(spark):
         ("C1", "101"), ("C2", "102"), ("C3", "101"), ("C3", "101")]
     assert sorted(r.credit_no for r in got if r.sale_no is None) == ["C4", "C5", "C6", "C7"]
     assert S.credit_note_matches(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_credits_with_irregular_sales(spark):
+    # Invoice lines made up for this test.
+    def at(day, hour):
+        return datetime.datetime(2023, 1, day, hour)
+
+    rows = [
+        (1, None, "A", at(1, 9), 5),
+        (1, "C1", "A", at(1, 10), -1),
+        (1, "C2", "A", at(5, 10), -1),
+        (2, "100", "A", at(1, 9), 5),
+        (2, "100", "A", at(1, 9), 5),
+        (2, "101", "A", None, 5),
+        (2, "C3", "A", at(1, 9), -1),
+        (2, "C3", "A", at(1, 9), -1),
+        (2, "102", None, at(1, 9), 5),
+        (2, "C4", None, at(2, 9), -1),
+        (None, "103", "A", at(1, 9), 5),
+        (None, "C5", "A", at(2, 9), -1),
+    ]
+    schema = "customer_id long, invoice_no string, stock_code string, invoice_ts timestamp_ntz, quantity long"
+    got = S.credit_note_matches(spark.createDataFrame(rows, schema)).collect()
+    assert sorted((r.credit_no, r.sale_no or "", r.sale_ts) for r in got if r.sale_ts) == [
+        ("C1", "", at(1, 9)), ("C2", "", at(1, 9)), ("C3", "100", at(1, 9)), ("C3", "100", at(1, 9))]
+    assert sorted(r.credit_no for r in got if r.sale_ts is None) == ["C4", "C5"]
+
+
+def test_only_sales_of_returned_products_are_searched(spark, data_dir):
+    found = P.credit_note_matches(spark, os.path.join(data_dir, "sf0.001"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window") < plan.index("Join LeftSemi")

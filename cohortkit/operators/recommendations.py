Shuffle the purchases behind recommendations once, as one set per customer

Symptom: product_recommendations shuffled purchases as single rows, then again by customer, and sent every whole basket to each block of products to count common buyers.
Evidence: For 0.07 GB of invoice lines it wrote and read 184 MB of shuffle data, and used 0.23 GB of disk and 896 CPU seconds per GB.
Fix: Products are gathered into one set per customer before the shuffle. Common buyers of two products are the same both ways, so each block counts its products with its own and earlier ones only.
Effect: at 1 GB of input CPU 1052 -> 828 s, shuffle 1.73 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.44 GB, longest task 50 -> 48 s, peak JVM execution memory of a task 268 -> 202 MB; at 6 GB of input CPU 5433 -> 4348 s, shuffle 10.13 -> 7.26 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 2.67 GB, longest task 81 -> 79 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 927 -> 856 s, shuffle 1.39 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.41 GB, longest task 46 -> 49 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -40,7 +40,8 @@ def product_purchases(lines: DataFrame) -> DataFrame:
 def common_buyers(dealt: DataFrame, products: int, width: int, parts: int) -> DataFrame:
     """How many customers bought each ``item`` and each product of a ``block``; the last of ``numbers`` counts all buyers of the item.
 
-    ``dealt`` has the ``items`` of each customer once per ``block``, in the partition ``place``.
+    ``dealt`` has the ``items`` of each customer up to the end of each ``block``, in the partition ``place``.
+    Products of two blocks are counted together in the later one, which gives their numbers to both.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,14 +51,21 @@ def common_buyers(dealt: DataFrame, products: int, width: int, parts: int) -> Da
                 if counts is None:
                     counts, block = np.zeros((products, width + 1), np.int32), own
                 items = items.values.to_numpy()
-                here = items[np.searchsorted(items, block * width) : np.searchsorted(items, (block + 1) * width)]
+                here = items[np.searchsorted(items, block * width) :]
                 counts[np.ix_(items, np.append(here - block * width, width))] += 1
-        if counts is not None:
-            bought = np.flatnonzero(counts[:, width])
-            for some in np.array_split(bought, -(-len(bought) // 256)):
+        if counts is None:
+            return
+        bought = np.flatnonzero(counts[:, width])
+        for to in range(block + 1):
+            items = bought if to == block else bought[bought >= block * width]
+            for at in range(0, len(items), 256):
+                some = items[at : at + 256]
+                numbers = counts[some]
+                if to < block:
+                    numbers[:, :width] = counts[to * width : (to + 1) * width, some - block * width].T
                 ends = np.arange(len(some) + 1, dtype=np.int32) * (width + 1)
-                numbers = pa.ListArray.from_arrays(pa.array(ends), pa.array(counts[some].ravel()))
-                columns = [pa.array(np.full(len(some), block, np.int32)), pa.array(some.astype(np.int32)), numbers]
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(numbers.ravel()))
+                columns = [pa.array(np.full(len(some), to, np.int32)), pa.array(some.astype(np.int32)), lists]
                 yield pa.RecordBatch.from_arrays(columns, ["block", "item", "numbers"])
 
     found = dealt.select("block", "items").mapInArrow(count, "block int, item int, numbers array<int>")
@@ -129,20 +137,24 @@ def recommended_products(purchases: DataFrame, top: int = 10) -> DataFrame:
     scores are ordered by stock code. A customer gets fewer rows, or none, if
     fewer products share a buyer with theirs.
     """
-    purchases = materialize(purchases)
     # Numbered in the order of their codes, so that numbers can settle ties.
     number = F.row_number().over(Window.orderBy("stock_code")) - 1
     products = materialize(purchases.select("stock_code").distinct().withColumn("item", number))
-    baskets = purchases.join(products, "stock_code").groupBy("customer_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    baskets = materialize(baskets)
+    # Codes are gathered before they are numbered, so that purchases are shuffled once, as one set per customer and task.
+    codes = purchases.groupBy("customer_id").agg(F.collect_set("stock_code").alias("codes"))
+    items = codes.select("customer_id", F.explode("codes").alias("stock_code")).join(products, "stock_code")
+    baskets = materialize(items.groupBy("customer_id").agg(F.sort_array(F.collect_list("item")).alias("items")))
 
     count = max(1, products.count())
     width = -(-count // max(BLOCKS, -(-count * count // TASK_PAIRS)))
-    blocks, parts = -(-count // width), max(1, -(-purchases.count() // TASK_PURCHASES))
+    bought = baskets.agg(F.sum(F.size("items"))).first()[0] or 0
+    blocks, parts = -(-count // width), max(1, -(-bought // TASK_PURCHASES))
     place = (F.col("block") * parts + F.col("part")).cast("int")
     part = F.pmod(F.xxhash64("customer_id"), F.lit(parts)).cast("int")
     dealt = baskets.select("*", part.alias("part"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    common = common_buyers(dealt.repartitionById(blocks * parts, place), count, width, parts)
+    # Common buyers are the same both ways, so each block counts those with its own and earlier products only.
+    until = dealt.withColumn("items", F.filter("items", lambda item: item < (F.col("block") + 1) * width)).where(F.size("items") > 0)
+    common = common_buyers(until.repartitionById(blocks * parts, place), count, width, parts)
     common = common.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     rows = dealt.withColumnRenamed("items", "numbers").unionByName(common, allowMissingColumns=True)
     rows = rows.repartitionById(blocks * parts, place).sortWithinPartitions(F.col("item").asc_nulls_last())

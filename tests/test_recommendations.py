@@ -47,3 +47,22 @@ def test_blocks_and_parts_give_the_same(spark, data_dir, monkeypatch):
     monkeypatch.setattr(R, "TASK_PURCHASES", 5000)
     tables = os.path.join(data_dir, "sf0.01")
     assert_same(recommendations.product_recommendations(spark, tables), tables, recommendations.PRODUCT_RECOMMENDATIONS_SQL)
+
+
+def test_products_of_two_blocks_are_counted_once(spark):
+    """Each block gets the items up to its end only, and still learns the common buyers of later ones."""
+    baskets = [[0, 1, 2], [1, 3], [0, 2, 3], [2], [1, 2]]
+    dealt = [(block, [i for i in items if i < 2 * block + 2]) for block in (0, 1) for items in baskets]
+    dealt = spark.createDataFrame([row for row in dealt if row[1]], "block int, items array<int>").repartitionById(2, "block")
+    found = {(row.block, row.item): row.numbers for row in R.common_buyers(dealt, 4, 2, 1).collect()}
+    common = [[sum(i in items and j in items for items in baskets) for j in range(4)] for i in range(4)]
+    assert found == {(block, i): common[i][2 * block : 2 * block + 2] + [common[i][i]] for block in (0, 1) for i in range(4)}
+
+
+def test_repeated_purchases_and_missing_codes_change_nothing(spark):
+    bought = [(1, "10001"), (2, "10001"), (2, "10002"), (3, "10002"), (3, "10003")]
+    schema = "customer_id long, stock_code string"
+    once = R.recommended_products(spark.createDataFrame(bought, schema))
+    again = R.recommended_products(spark.createDataFrame([*bought, *bought[:3], (1, None), (4, None)], schema))
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, again.collect()))
+    assert {(row.customer_id, row.stock_code) for row in once.collect()} == {(1, "10002"), (2, "10003"), (3, "10001")}

@@ -8,7 +8,8 @@ mostly empty and rule out whole ranges of documents.
 
 A search follows the rows of all terms of an item at once and halves the range
 of documents with the highest possible score, until no range can hold a
-document better than the best ones found.
+document better than the best ones found. The documents of the smallest ranges,
+where each cell holds one term alone, are scored together.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ BLOCK_TERMS = 1 << 18
 BATCH = 128
 #: Rows from one term to the next. Cells of that many documents or fewer then hold one term alone.
 SPREAD = 1 << 3
+#: Levels of a treap below such cells.
+LOWEST = SPREAD.bit_length() - 1
 #: Impacts below a cell are rounded up to a multiple of this, so that they fit in a byte.
 STEP = 1 << 12
 #: Parts in which an item's results are cut down before they meet.
@@ -114,7 +117,13 @@ def interleaved(values: np.ndarray) -> np.ndarray:
 
 def treap(corpus: Corpus, ids: np.ndarray, hashes: np.ndarray, doc: np.ndarray) -> dict[str, object]:
     """The index row of a range of documents, from the hash and the document's number of each of their words."""
-    terms, term = np.unique(hashes, return_inverse=True)
+    # Only distinct terms are sorted; most words repeat.
+    found = pa.array(hashes).dictionary_encode()
+    terms = found.dictionary.to_numpy()
+    order = np.argsort(terms)
+    terms, rank = terms[order], np.empty(len(terms), np.int64)
+    rank[order] = np.arange(len(terms))
+    term = rank[found.indices.to_numpy()]
     places, times = np.unique((term.astype(np.uint64) << np.uint64(32)) | doc.astype(np.uint64), return_counts=True)
     term, column = (places >> np.uint64(32)).astype(np.int64), (places & np.uint64(0xFFFFFFFF)).astype(np.int64)
     holders = np.bincount(term, minlength=len(terms))
@@ -126,15 +135,15 @@ def treap(corpus: Corpus, ids: np.ndarray, hashes: np.ndarray, doc: np.ndarray)
     cells = interleaved(rows[term]) << np.uint64(1) | interleaved(column)
     order = np.argsort(cells)
     cells, times = cells[order], times[order]
-    peaks = -(-impacts(times, corpus.norms(lengths)[column[order]]) // STEP)
+    peaks = (-(-impacts(times, corpus.norms(lengths)[column[order]]) // STEP)).astype(np.uint8)
     levels = []
     for _ in range(height):
         above = cells >> np.uint64(2)
         first = np.flatnonzero(np.concatenate([[True], above[1:] != above[:-1]]))
-        children = np.bitwise_or.reduceat(np.left_shift(1, (cells & np.uint64(3)).astype(np.int64)), first)
+        children = np.bitwise_or.reduceat(np.left_shift(np.uint8(1), (cells & np.uint64(3)).astype(np.uint8)), first)
         cells, peaks = above[first], np.maximum.reduceat(peaks, first)
         levels.append((children, peaks))
-    children, peaks = (np.concatenate(x).astype(np.uint8).tobytes() for x in zip(*reversed(levels), strict=True))
+    children, peaks = (np.concatenate(x).tobytes() for x in zip(*reversed(levels), strict=True))
     return {
         "docs": ids, "lengths": lengths, "terms": terms, "rows": rows.astype(np.int32),
         "holders": holders.astype(np.int32), "height": height, "children": children, "peaks": peaks,
@@ -142,6 +151,13 @@ def treap(corpus: Corpus, ids: np.ndarray, hashes: np.ndarray, doc: np.ndarray)
     }
 
 
+def single(value: object, kind: pa.DataType) -> pa.Array:
+    """A column of one value, without a Python object for each element of a list."""
+    if not pa.types.is_list(kind):
+        return pa.array([value], kind)
+    return pa.ListArray.from_arrays(pa.array([0, len(value)], pa.int32()), pa.array(value, kind.value_type))
+
+
 def build_index(docs: DataFrame, corpus: Corpus) -> DataFrame:
     """One row per range of documents, with its treap; documents without terms are left out."""
 
@@ -154,7 +170,7 @@ def build_index(docs: DataFrame, corpus: Corpus) -> DataFrame:
 
         def row() -> pa.RecordBatch:
             found = treap(corpus, *(np.concatenate(x) for x in zip(*held, strict=True)))
-            return pa.RecordBatch.from_pylist([found], schema)
+            return pa.RecordBatch.from_arrays([single(found[field.name], field.type) for field in schema], schema=schema)
 
         held, size, number = [], 0, 0
         for rows, data in slices(batches):
@@ -207,6 +223,24 @@ class Treap:
         self.first = np.ones(len(self.children), np.uint32)
         np.cumsum(CHILDREN[self.children[:-1]], out=self.first[1:], dtype=np.uint32)
         self.first[1:] += 1
+        # All documents are in the left half of the cells above this level.
+        self.top = self.height - max(LOWEST, (len(self.docs) - 1).bit_length())
+        self.find_leaves()
+
+    def find_leaves(self) -> None:
+        """For each cell of ``SPREAD`` documents, where its leaves start; for each leaf, its column within that cell."""
+        start = 0
+        for _ in range(self.height - LOWEST):
+            start = int(self.first[start])
+        self.smallest, count = start, int(self.first[start]) - start
+        cell, self.columns = np.arange(count, dtype=np.int32), np.zeros(count, np.uint8)
+        for _ in range(LOWEST):
+            # A term has the first row of these cells, so only their two upper children can be there.
+            children = self.children[start : start + len(cell)]
+            start += len(cell)
+            child = np.flatnonzero(np.column_stack([children & 1, children & 2]))
+            cell, self.columns = cell[child >> 1], 2 * self.columns[child >> 1] + (child & 1).astype(np.uint8)
+        self.leaves = np.append(0, np.cumsum(np.bincount(cell, minlength=count)))
 
     def rows_of(self, terms: np.ndarray) -> np.ndarray:
         """The row of each term, or -1."""
@@ -215,9 +249,11 @@ class Treap:
 
     def search(self, rows: np.ndarray, weights: np.ndarray, best: list[tuple[int, int]], limit: int) -> list[tuple[int, int]]:
         """The ``limit`` best (-score, doc_id) among ``best`` and the documents here."""
-        level, column = np.zeros(1, np.int64), np.zeros(1, np.int64)
-        cells = np.zeros((1, len(rows)), np.int64)
-        most = np.full(1, weights.sum() * int(self.peaks[0]) * STEP)
+        cells = np.zeros(len(rows), np.int64)
+        for depth in range(self.top):
+            cells = self.first[cells] + BEFORE[self.children[cells], 2 * ((rows >> (self.height - 1 - depth)) & 1)]
+        level, column, cells = np.full(1, self.top), np.zeros(1, np.int64), cells[None]
+        most = self.peaks[cells] @ (weights * STEP)
         while len(most):
             least = -best[-1][0] if len(best) == limit else 1
             ahead = np.flatnonzero(most >= least)
@@ -225,26 +261,40 @@ class Treap:
                 ahead = ahead[np.argsort(-most[ahead], kind="stable")]
             now, later = ahead[:BATCH], ahead[BATCH:]
             queue = [(level[later], column[later], cells[later], most[later])]
+            smallest = level[now] == self.height - LOWEST
+            if smallest.any():
+                best = self.scored(column[now[smallest]], cells[now[smallest]], weights, best, limit)
+                now = now[~smallest]
             # Two halves of each range; a term's row decides between the upper and the lower cells.
             below = (rows >> (self.height - 1 - level[now])[:, None]) & 1
             inner = np.maximum(cells[now], 0)
+            children, first = np.where(cells[now] >= 0, self.children[inner], 0), self.first[inner]
             for half in (0, 1):
-                at = BEFORE[self.children[inner], 2 * below + half]
-                found = np.where((cells[now] >= 0) & (at >= 0), self.first[inner] + at, -1)
-                some = np.flatnonzero((found >= 0).any(axis=1))
-                found, depth, place = found[some], level[now][some] + 1, 2 * column[now][some] + half
-                last = depth == self.height
-                leaf = found[last] - len(self.children)
-                times = np.where(leaf >= 0, self.times[np.maximum(leaf, 0)], 0).astype(np.int64)
-                scores = impacts(times, self.norms[place[last]][:, None]) @ weights
-                good = scores >= least
-                best = sorted(best + list(zip((-scores[good]).tolist(), self.docs[place[last][good]].tolist(), strict=True)))[:limit]
-                found = found[~last]
-                possible = np.where(found >= 0, self.peaks[np.maximum(found, 0)], 0) @ (weights * STEP)
-                queue.append((depth[~last], place[~last], found, possible))
+                at = BEFORE[children, 2 * below + half]
+                found = np.where(at >= 0, first + at, -1)
+                possible = np.where(at >= 0, self.peaks[found], 0) @ (weights * STEP)
+                some = np.flatnonzero(possible)
+                queue.append((level[now][some] + 1, 2 * column[now][some] + half, found[some], possible[some]))
             level, column, cells, most = (np.concatenate(x) for x in zip(*queue, strict=True))
         return best
 
+    def scored(
+        self, column: np.ndarray, cells: np.ndarray, weights: np.ndarray, best: list[tuple[int, int]], limit: int
+    ) -> list[tuple[int, int]]:
+        """The ``limit`` best among ``best`` and the documents of some ranges of ``SPREAD`` documents."""
+        part, term = np.nonzero(cells >= 0)
+        at = cells[part, term] - self.smallest
+        start, size = self.leaves[at], self.leaves[at + 1] - self.leaves[at]
+        leaf = np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+        place = np.repeat(part, size) * SPREAD + self.columns[leaf]
+        docs = (column[:, None] * SPREAD + np.arange(SPREAD)).ravel()
+        scores = np.zeros(len(docs), np.int64)
+        np.add.at(scores, place, impacts(self.times[leaf].astype(np.int64), self.norms[docs[place]]) * np.repeat(weights[term], size))
+        good = np.flatnonzero(scores)
+        if len(good) > limit:
+            good = good[scores[good] >= np.partition(scores[good], -limit)[-limit]]
+        return sorted(best + list(zip((-scores[good]).tolist(), self.docs[docs[good]].tolist(), strict=True)))[:limit]
+
 
 def holders_of(index: DataFrame, terms: np.ndarray) -> np.ndarray:
     """How many documents hold each of the sorted ``terms``."""

@@ -68,3 +68,30 @@ def test_every_treap_has_a_file_of_its_own(spark, monkeypatch):
     items = spark.createDataFrame([(1, "only2")], "item_id int, text string")
     assert [row.doc_id for row in lexical_search.best_documents(docs, items).collect()] == [2]
     assert len(tables["term-index"].inputFiles()) == tables["term-index"].count() == 3
+
+
+@pytest.mark.parametrize("terms,docs", [(1, 1), (3, 8), (2, 700), (400, 9), (300, 333)])
+def test_treap_ranks_like_a_full_scan(terms, docs):
+    """Few and many terms and documents, some of them repeated, and a term without weight."""
+    random = np.random.default_rng(terms)
+    hashes = np.append(random.integers(0, terms, 4000) - terms // 2, np.zeros(docs, np.int64))
+    doc = np.append(random.integers(0, docs, 4000), np.arange(docs))
+    corpus, ids = lexical_search.Corpus(docs, len(doc)), np.arange(docs) // 2
+    treap = lexical_search.Treap(lexical_search.treap(corpus, ids, hashes, doc), corpus)
+    norms = corpus.norms(np.bincount(doc))
+    asked, weights = np.unique(hashes)[:40], np.arange(len(np.unique(hashes)[:40])) + (terms == 1)
+    times = np.array([np.bincount(doc[hashes == term], minlength=docs) for term in asked])
+    scores = weights @ lexical_search.impacts(times, norms)
+    expected = sorted((-score, doc_id) for score, doc_id in zip(scores.tolist(), ids.tolist()) if score)
+    for limit in (1, 10):
+        assert treap.search(treap.rows_of(asked), weights, [], limit) == expected[:limit]
+
+
+def test_smallest_ranges_know_their_leaves():
+    """Documents 0 to 19 hold term 5, and each third one holds term 6."""
+    doc = np.append(np.arange(20), np.arange(0, 20, 3))
+    hashes = np.append(np.full(20, 5), np.full(7, 6))
+    corpus = lexical_search.Corpus(20, len(doc))
+    treap = lexical_search.Treap(lexical_search.treap(corpus, np.arange(20), hashes, doc), corpus)
+    found = sorted(part.tolist() for part in np.split(treap.columns, treap.leaves[1:-1]))
+    assert found == sorted([[*range(8)], [*range(8)], [*range(4)], [0, 3, 6], [1, 4, 7], [2]])
